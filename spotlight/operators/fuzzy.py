@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spotlight.functions.similarity import lcs_length, ratio, token_set_ratio_tokens, tokens
+from spotlight.session import cut_lineage
 
 DEFAULT_MAX_CHUNK_KEYS = 200_000
 DEFAULT_MAX_CHUNK_CHARS = 20_000_000
@@ -205,7 +206,7 @@ def best_matches(
     dictionary = _dictionary(choices, choice_col, tie_col)
     n_chunks, _ = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
     if n_chunks > 1:
-        keys = keys.checkpoint()
+        keys = cut_lineage(keys)
     tie_type = dictionary.schema["_tie"].dataType
     schema = T.StructType(
         [
@@ -260,7 +261,7 @@ def pairs_above(
     dictionary = _dictionary(distinct_keys, "key", None)
     n_chunks, _ = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
     if n_chunks > 1:
-        distinct_keys = distinct_keys.checkpoint()
+        distinct_keys = cut_lineage(distinct_keys)
     schema = "a string, b string, score double"
     parts = []
     for chunk in range(n_chunks):

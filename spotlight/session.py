@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import uuid
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,7 +20,7 @@ def get_session(master: str | None = None, app_name: str = "spotlight", conf: di
     """Return the active session or build one with the library's defaults.
 
     On a cluster the master and resources come from spark-submit; ``master`` is only for
-    local runs and tests.
+    local runs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,22 +30,31 @@ def get_session(master: str | None = None, app_name: str = "spotlight", conf: di
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a folder, and return it.
 
-    Jobs cut long lineage with ``DataFrame.checkpoint()`` or by writing a table below
-    this folder, so that a lost executor never forces a recomputation from the source.
-    The setting is read from the session; it must name a shared file system on a cluster.
+    The folder named by ``spark.checkpoint.dir`` is used; on a cluster it must be a
+    shared file system, so a missing setting is an error there. Only a local-mode
+    session without the setting gets a fresh folder of its own.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="spotlight-checkpoint-")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
+
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it.
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the checkpoint folder for one run's intermediate table."""
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    Used before a result is scanned several times (chunked searches, clustering rounds)
+    so that a lost executor recomputes from the checkpoint, not from the sources.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
