@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotlight.session import cut_lineage
 
@@ -76,7 +77,7 @@ def global_positions(df: DataFrame, order_cols: Sequence[str | Column], name: st
     ordering = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
-    schema = sorted_df.schema.add("_pid", "int").add("_local", "long")
+    schema = T.StructType(sorted_df.schema.fields + [T.StructField("_pid", T.IntegerType()), T.StructField("_local", T.LongType())])
     indexed = cut_lineage(sorted_df.mapInPandas(_index_partition, schema))
     counts = sorted(
         (r._pid, r.c) for r in indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect()

@@ -115,13 +115,14 @@ def feed_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def brand_distinct_keys_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-blank brand keys per media and month.
-
-    Keys are computed once per distinct (media, month, spelling) after a partial
-    aggregation, so the normalisation runs on spellings, not on feed rows. Each group is
-    estimated with HyperLogLog++ at ``rsd``; groups whose estimate is small are counted
-    exactly (the estimate is replaced by the exact count below 5,000).
+def brand_distinct_keys_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+    """Distinct non-blank brand keys per media and month, estimated with HyperLogLog++.
+
+    The key is computed once per distinct (media, month, spelling), after a partial
+    aggregation, so the normalisation runs on spellings, not on feed rows. Groups are
+    estimated at relative standard deviation ``rsd``; only groups whose estimate is
+    below ``exact_below`` are counted exactly in a second, semi-joined pass, so small
+    groups are exact and large ones stay sketch-sized.
     """
     f = feed(spark, base_dir)
     spellings = (
@@ -130,14 +131,17 @@ def brand_distinct_keys_approx(spark: SparkSession, base_dir: str, rsd: float =
         .distinct()
         .withColumn("key", T.company_name_key(F.col("source_brand")))
         .where(F.col("key") != "")
+        .select("media", "month", "key")
     )
-    est = spellings.groupBy("media", "month").agg(
-        F.approx_count_distinct("key", rsd).alias("approx"), F.count_distinct("key").alias("exact")
+    est = spellings.groupBy("media", "month").agg(F.approx_count_distinct("key", rsd).alias("approx"))
+    small = est.where(F.col("approx") < exact_below).select("media", "month")
+    exact = (
+        spellings.join(small, ["media", "month"], "left_semi")
+        .groupBy("media", "month")
+        .agg(F.count_distinct("key").alias("exact"))
     )
-    return est.select(
-        "media",
-        "month",
-        F.when(F.col("approx") < 5000, F.col("exact")).otherwise(F.col("approx")).cast("double").alias("brands_estimate"),
+    return est.join(exact, ["media", "month"], "left").select(
+        "media", "month", F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("brands_estimate")
     )
 
 
@@ -445,7 +449,7 @@ def add_new_aliases(mapping: DataFrame, master_df: DataFrame) -> DataFrame:
     )
     cand = (
         mapping.where((F.col("decision") == "accepted") & (F.col("match_scope") == "brand"))
-        .select(F.trim(F.col("source_brand")).alias("alias"), "clean_brand", "advertiser", "brand_key")
+        .select(T.strip_ws(F.col("source_brand")).alias("alias"), "clean_brand", "advertiser", "brand_key")
         .withColumn("alias_key", T.company_name_key(F.col("alias")))
         .where(F.col("alias_key") != "")
     )
