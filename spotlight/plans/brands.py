@@ -180,40 +180,57 @@ def _index(indexes: DataFrame, name: str) -> DataFrame:
 # ---------------------------------------------------------------- feed collapse
 
 
-def _without_placeholders(f: DataFrame, cols=("source_brand", "curated_advertiser")) -> DataFrame:
+def without_placeholders(f: DataFrame, cols=("source_brand", "curated_advertiser")) -> DataFrame:
     cond = F.lit(True)
     for c in cols:
         cond = cond & ~T.is_placeholder(F.col(c))
     return f.where(cond)
 
 
-def collapse_by_brand(f: DataFrame) -> DataFrame:
-    """One row per brand key: row count and first non-null attributes by (obs_id, loaded_at).
+COLLAPSE_COLUMNS = list(OBS_COLUMNS) + ["advertiser_used"]
+
+
+def collapse_partials(f: DataFrame) -> DataFrame:
+    """Mergeable per-key partials of the collapse: (brand_key, n, first-value parts).
 
     Two-level aggregation: first by the raw spelling (map-side combined, so a hot brand
     never lands whole in a task), then the key is computed once per spelling and the
-    partial first values are merged per key.
+    partial first values are merged per key. Partials of disjoint row sets merge with
+    :func:`collapse_merge` into exactly the partials of their union.
     """
     order = order_struct(FEED_ORDER)
     advertiser_used = F.when(
         T.blank_to_null(F.col("curated_advertiser")).isNotNull(), F.col("curated_advertiser")
     ).otherwise(F.col("source_advertiser"))
-    cols = list(OBS_COLUMNS) + ["advertiser_used"]
     per_spelling = (
         f.withColumn("advertiser_used", advertiser_used)
         .groupBy(F.col("source_brand").alias("_spelling"))
-        .agg(F.count(F.lit(1)).alias("n"), *first_value_parts(cols, order))
+        .agg(F.count(F.lit(1)).alias("n"), *first_value_parts(COLLAPSE_COLUMNS, order))
         .withColumn("brand_key", T.company_name_key(T.strip_ws(F.col("_spelling"))))
         .drop("_spelling")
         .where(F.col("brand_key") != "")
     )
-    merged = per_spelling.groupBy("brand_key").agg(F.sum("n").alias("n"), *merge_first_value_parts(cols))
-    return merged.select("brand_key", F.col("n").cast("bigint").alias("n"), *unwrap_parts(cols))
+    return collapse_merge(per_spelling)
+
+
+def collapse_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("brand_key").agg(
+        F.sum("n").cast("bigint").alias("n"), *merge_first_value_parts(COLLAPSE_COLUMNS)
+    )
+
+
+def collapse_finish(partials: DataFrame) -> DataFrame:
+    return partials.select("brand_key", F.col("n").cast("bigint").alias("n"), *unwrap_parts(COLLAPSE_COLUMNS))
+
+
+def collapse_by_brand(f: DataFrame) -> DataFrame:
+    """One row per brand key: row count and first non-null attributes by (obs_id, loaded_at)."""
+    return collapse_finish(collapse_partials(f))
 
 
 def brand_observation_collapse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed collapsed to one row per normalised brand, placeholder rows dropped."""
-    out = collapse_by_brand(_without_placeholders(feed(spark, base_dir)))
+    out = collapse_by_brand(without_placeholders(feed(spark, base_dir)))
     return out.select("brand_key", "n", *OBS_COLUMNS, "advertiser_used")
 
 
@@ -324,7 +341,7 @@ def match_cascade(collapsed: DataFrame, indexes: DataFrame, threshold: float = F
 
 def brand_match_cascade(spark: SparkSession, base_dir: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Resolve every distinct raw brand of the feed through the five-tier cascade."""
-    collapsed = collapse_by_brand(_without_placeholders(feed(spark, base_dir)))
+    collapsed = collapse_by_brand(without_placeholders(feed(spark, base_dir)))
     return match_cascade(collapsed, master_indexes(spark, base_dir), threshold)
 
 
@@ -343,7 +360,7 @@ def brand_match_single_field(spark: SparkSession, base_dir: str, threshold: floa
     Misses keep their best score, so the fuzzy step is an exhaustive best match (ties to
     the smallest master row) over the alias dictionary.
     """
-    f = _without_placeholders(feed(spark, base_dir), ("source_brand",))
+    f = without_placeholders(feed(spark, base_dir), ("source_brand",))
     order = order_struct(FEED_ORDER)
     per_spelling = (
         f.groupBy(F.col("source_brand").alias("_spelling"))
