@@ -182,6 +182,16 @@ def _broadcast_chunk(spark, dictionary: DataFrame, n_chunks: int, chunk: int):
     return spark.sparkContext.broadcast(([r._key for r in rows], [r._tie for r in rows]))
 
 
+def _spread(keys: DataFrame) -> DataFrame:
+    """Hash-spread the probe keys over all cores: scoring is CPU-bound Python work, and a
+    small shuffle coalesced by adaptive execution would otherwise run it in one task.
+    Partitioning by a hash of the key (not the key itself) keeps this exchange apart from
+    the ``distinct`` before it, and adaptive execution keeps its explicit count."""
+    spark = keys.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return keys.repartition(n, F.xxhash64("key"))
+
+
 def best_matches(
     probe: DataFrame,
     probe_col: str,
@@ -202,7 +212,7 @@ def best_matches(
     score 0. ``scorer`` is ``"ratio"`` (Indel) or ``"token_set"``.
     """
     spark = probe.sparkSession
-    keys = probe.select(F.col(probe_col).alias("key")).where(F.col("key").isNotNull()).distinct()
+    keys = _spread(probe.select(F.col(probe_col).alias("key")).where(F.col("key").isNotNull()).distinct())
     dictionary = _dictionary(choices, choice_col, tie_col)
     n_chunks, _ = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
     if n_chunks > 1:
@@ -257,7 +267,7 @@ def pairs_above(
     provably score below the threshold.
     """
     spark = keys.sparkSession
-    distinct_keys = keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct()
+    distinct_keys = _spread(keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct())
     dictionary = _dictionary(distinct_keys, "key", None)
     n_chunks, _ = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
     if n_chunks > 1:
