@@ -241,7 +241,9 @@ def best_matches(
                     out_m.append(None if j is None else idx.keys[j])
                     out_t.append(None if j is None else idx.ties[j])
                     out_s.append(float(s))
-                yield pd.DataFrame({"key": out_k, "match": out_m, "tie": out_t, "score": out_s})
+                if out_k:
+                    yield pd.DataFrame({"key": pd.Series(out_k, dtype=object), "match": pd.Series(out_m, dtype=object),
+                                        "tie": pd.Series(out_t, dtype=object), "score": pd.Series(out_s, dtype="float64")})
 
         parts.append(keys.mapInPandas(run, schema))
     out = parts[0]
@@ -287,7 +289,9 @@ def pairs_above(
                         a.append(k)
                         b.append(other)
                         s.append(float(score))
-                yield pd.DataFrame({"a": a, "b": b, "score": s})
+                if a:
+                    yield pd.DataFrame({"a": pd.Series(a, dtype=object), "b": pd.Series(b, dtype=object),
+                                        "score": pd.Series(s, dtype="float64")})
 
         parts.append(distinct_keys.mapInPandas(run, schema))
     out = parts[0]

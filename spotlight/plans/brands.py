@@ -266,10 +266,11 @@ def match_cascade(collapsed: DataFrame, indexes: DataFrame, threshold: float = F
     t1 = keys.join(hit(alias_ix, "t1"), F.col("brand_key") == F.col("t1_key"), "inner").select("brand_key", "t1_key", "t1_alias", "t1_clean", "t1_adv")
     rest = keys.join(t1.select("brand_key"), "brand_key", "left_anti")
     t2 = rest.join(hit(clean_ix, "t2"), F.col("brand_key") == F.col("t2_key"), "inner").select("brand_key", "t2_key", "t2_alias", "t2_clean", "t2_adv")
-    rest = cut_lineage(rest.join(t2.select("brand_key"), "brand_key", "left_anti"))
+    rest = rest.join(t2.select("brand_key"), "brand_key", "left_anti")
 
     brand_choices = alias_ix.select("key").unionByName(clean_ix.select("key")).distinct()
-    f3 = _guarded_fuzzy(rest, "brand_key", brand_choices, "key", threshold)
+    # scored once and saved: the result feeds both the next residual and the output
+    f3 = cut_lineage(_guarded_fuzzy(rest, "brand_key", brand_choices, "key", threshold))
     # the fuzzy hit takes the alias-index row when the key is an alias key, else the clean-index row
     f3_rows = (
         f3.where("guard_ok")
@@ -284,10 +285,10 @@ def match_cascade(collapsed: DataFrame, indexes: DataFrame, threshold: float = F
             F.when(F.col("a3_key").isNotNull(), F.col("a3_adv")).otherwise(F.col("c3_adv")).alias("t3_adv"),
         )
     )
-    rest = cut_lineage(rest.join(f3_rows.select("brand_key"), "brand_key", "left_anti").where(F.col("advertiser_key") != ""))
+    rest = rest.join(f3_rows.select("brand_key"), "brand_key", "left_anti").where(F.col("advertiser_key") != "")
     t4 = rest.join(hit(adv_ix, "t4"), F.col("advertiser_key") == F.col("t4_key"), "inner").select("brand_key", "t4_key", "t4_adv")
     rest = rest.join(t4.select("brand_key"), "brand_key", "left_anti")
-    f5 = _guarded_fuzzy(rest, "advertiser_key", adv_ix.select("key"), "key", threshold)
+    f5 = cut_lineage(_guarded_fuzzy(rest, "advertiser_key", adv_ix.select("key"), "key", threshold))
     f5_rows = (
         f5.where("guard_ok")
         .join(hit(adv_ix, "a5"), F.col("match") == F.col("a5_key"))
