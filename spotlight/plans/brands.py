@@ -598,3 +598,25 @@ def brand_review_clusters(spark: SparkSession, base_dir: str, threshold: float =
         .select("source_advertiser", "source_brand", "key", F.col("leader").alias("cluster_leader"), "label", "suggestion")
         .distinct()
     )
+
+
+def brand_alias_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alias keys of the master that point to more than one clean-brand key.
+
+    Matching keeps the first row of such a key, so the other clean brands can never be
+    reached through it; curators review these before a matching run.
+    """
+    m = master(spark, base_dir).select(
+        T.company_name_key(F.col("alias")).alias("alias_key"),
+        T.company_name_key(F.col("clean_brand")).alias("clean_key"),
+        "row_ord", "clean_brand",
+    ).where((F.col("alias_key") != "") & (F.col("clean_key") != ""))
+    per_key = m.groupBy("alias_key").agg(
+        F.count_distinct("clean_key").alias("clean_brands"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min_by("clean_brand", "row_ord").alias("kept_clean_brand"),
+        F.array_sort(F.collect_set("clean_key")).alias("clean_keys"),
+    )
+    return per_key.where(F.col("clean_brands") > 1).select(
+        "alias_key", F.col("clean_brands").cast("bigint"), F.col("rows").cast("bigint"), "kept_clean_brand", "clean_keys"
+    )
