@@ -63,16 +63,38 @@ class _ChoiceIndex:
                 hist[j, self.col[c]] += 1
         self.hist = hist
 
-    def _overlap(self, text: str) -> np.ndarray:
-        h = np.zeros(self.hist.shape[1], dtype=np.int32)
+    def _overlap(self, text: str, floor: float | None = None) -> np.ndarray:
+        """Character-multiset overlap of ``text`` with every choice, an upper bound of LCS.
+
+        With a ``floor``, choices whose lengths alone cap the ratio below it
+        (``200 * min(la, lb) / (la + lb)``) get that length cap instead, so the
+        histogram work is spent only on the length window that can still reach it.
+        """
+        lx = len(text)
+        if floor is not None and floor > 0:
+            total = lx + self.lens
+            cap = np.minimum(lx, self.lens)
+            in_window = (200.0 * cap >= floor * total) | (total == 0)
+            out = cap.astype(np.int64)
+            rows = np.nonzero(in_window)[0]
+            if rows.size:
+                out[rows] = self._hist_overlap(text, self.hist[rows])
+            return out
+        return self._hist_overlap(text, self.hist)
+
+    def _hist_overlap(self, text: str, hist: np.ndarray) -> np.ndarray:
+        h = np.zeros(hist.shape[1], dtype=np.int32)
         for c in text:
             k = self.col.get(c)
             if k is not None:
                 h[k] += 1
-        return np.minimum(self.hist, h).sum(axis=1)
+        return np.minimum(hist, h).sum(axis=1)
+
+    def bounds(self, probe: str, floor: float | None = None):
+        """Upper bound of the score against every choice, and the probe's scoring form.
 
-    def bounds(self, probe: str):
-        """Upper bound of the score against every choice, and the probe's scoring form."""
+        Bounds below ``floor`` are only guaranteed to be below it, not tight.
+        """
         if self.scorer == "token_set":
             tp = tokens(probe)
             if not tp:
@@ -80,7 +102,7 @@ class _ChoiceIndex:
             text = " ".join(sorted(tp))
             lx = len(text)
             total = lx + self.lens
-            ovl = self._overlap(text)
+            ovl = self._overlap(text, floor)
             bound = np.where(total > 0, 200.0 * ovl / np.maximum(total, 1), 0.0)
             shared_len = np.zeros(len(self.keys), dtype=np.int64)
             shared_cnt = np.zeros(len(self.keys), dtype=np.int64)
@@ -105,7 +127,7 @@ class _ChoiceIndex:
             return bound, tp
         lx = len(probe)
         total = lx + self.lens
-        ovl = self._overlap(probe)
+        ovl = self._overlap(probe, floor)
         bound = np.where(total > 0, 200.0 * ovl / np.maximum(total, 1), 100.0)
         return bound, probe
 
@@ -127,7 +149,7 @@ def _get_index(token: str, bc, scorer: str) -> _ChoiceIndex:
 
 def _best_for(idx: _ChoiceIndex, probe: str, threshold: float | None):
     """(best index, score) for one probe; index None when nothing scores above 0 or the threshold."""
-    bound, form = idx.bounds(probe)
+    bound, form = idx.bounds(probe, threshold)
     floor = threshold if threshold is not None else 0.0
     cand = np.nonzero(bound >= floor)[0] if threshold is not None else np.nonzero(bound > 0)[0]
     if cand.size == 0:
@@ -147,7 +169,7 @@ def _best_for(idx: _ChoiceIndex, probe: str, threshold: float | None):
 
 
 def _pairs_for(idx: _ChoiceIndex, probe: str, threshold: float):
-    bound, form = idx.bounds(probe)
+    bound, form = idx.bounds(probe, threshold)
     out = []
     for j in np.nonzero(bound >= threshold)[0]:
         other = idx.keys[int(j)]
