@@ -126,7 +126,11 @@ def brand_distinct_keys_approx(spark: SparkSession, base_dir: str, rsd: float =
     """
     f = feed(spark, base_dir)
     spellings = (
-        f.select("media", F.trunc(F.to_date("observed_at"), "month").alias("month"), "source_brand")
+        f.select(
+            "media",
+            F.trunc(F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("observed_at"))), "month").alias("month"),
+            "source_brand",
+        )
         .where(F.col("source_brand").isNotNull())
         .distinct()
         .withColumn("key", T.company_name_key(F.col("source_brand")))
