@@ -191,16 +191,27 @@ def _dictionary(choices: DataFrame, key_col: str, tie_col: str | None) -> DataFr
 
 
 def _chunks(spark, dictionary: DataFrame, max_chunk_keys: int, max_chunk_chars: int):
+    """(number of chunks, rows of the only chunk or None).
+
+    A bounded collect (at most ``max_chunk_keys + 1`` rows) decides the common case of a
+    dictionary that fits one broadcast, and its rows are that broadcast. A larger
+    dictionary is counted and cut by key hash into twice as many chunks as the limits
+    need, so each hashed chunk stays well inside them.
+    """
+    head = dictionary.limit(max_chunk_keys + 1).collect()
+    if len(head) <= max_chunk_keys and sum(len(r._key) for r in head) <= max_chunk_chars:
+        return 1, head
     stats = dictionary.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("_key")).alias("chars")).first()
     n, chars = int(stats.n or 0), int(stats.chars or 0)
-    return max(1, math.ceil(n / max_chunk_keys), math.ceil(chars / max_chunk_chars)), n
+    return max(2, math.ceil(2 * n / max_chunk_keys), math.ceil(2 * chars / max_chunk_chars)), None
 
 
-def _broadcast_chunk(spark, dictionary: DataFrame, n_chunks: int, chunk: int):
-    part = dictionary
-    if n_chunks > 1:
-        part = dictionary.where(F.pmod(F.xxhash64("_key"), F.lit(n_chunks)) == chunk)
-    rows = part.collect()
+def _broadcast_chunk(spark, dictionary: DataFrame, n_chunks: int, chunk: int, rows=None):
+    if rows is None:
+        part = dictionary
+        if n_chunks > 1:
+            part = dictionary.where(F.pmod(F.xxhash64("_key"), F.lit(n_chunks)) == chunk)
+        rows = part.collect()
     return spark.sparkContext.broadcast(([r._key for r in rows], [r._tie for r in rows]))
 
 
@@ -236,7 +247,7 @@ def best_matches(
     spark = probe.sparkSession
     keys = _spread(probe.select(F.col(probe_col).alias("key")).where(F.col("key").isNotNull()).distinct())
     dictionary = _dictionary(choices, choice_col, tie_col)
-    n_chunks, _ = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
+    n_chunks, only = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
     if n_chunks > 1:
         keys = cut_lineage(keys)
     tie_type = dictionary.schema["_tie"].dataType
@@ -250,7 +261,7 @@ def best_matches(
     )
     parts = []
     for chunk in range(n_chunks):
-        bc = _broadcast_chunk(spark, dictionary, n_chunks, chunk)
+        bc = _broadcast_chunk(spark, dictionary, n_chunks, chunk, only)
         token = uuid.uuid4().hex
 
         def run(batches: Iterator[pd.DataFrame], bc=bc, token=token) -> Iterator[pd.DataFrame]:
@@ -293,13 +304,13 @@ def pairs_above(
     spark = keys.sparkSession
     distinct_keys = _spread(keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct())
     dictionary = _dictionary(distinct_keys, "key", None)
-    n_chunks, _ = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
+    n_chunks, only = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
     if n_chunks > 1:
         distinct_keys = cut_lineage(distinct_keys)
     schema = "a string, b string, score double"
     parts = []
     for chunk in range(n_chunks):
-        bc = _broadcast_chunk(spark, dictionary, n_chunks, chunk)
+        bc = _broadcast_chunk(spark, dictionary, n_chunks, chunk, only)
         token = uuid.uuid4().hex
 
         def run(batches: Iterator[pd.DataFrame], bc=bc, token=token) -> Iterator[pd.DataFrame]:
