@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from spotlight.functions import text as Tx
 from spotlight.plans import brands, feed, fx, reports
@@ -229,4 +231,114 @@ def daily_rows_join(current: DataFrame, affected: DataFrame) -> DataFrame:
 
 
 def brand_daily_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_counts_stream(spark, base_dir, state_root(spark, "brand_daily_counts", base_dir))
+    """Daily placements, spend and spots per brand key, kept current as the feed streams in."""
+    return daily_counts_stateful(spark, base_dir, state_root(spark, "brand_daily_counts_state", base_dir))
+
+
+# ---------------------------------------------------------------- daily counts with keyed state
+
+_VERSION_FIELDS = ["o_l", "o_sn", "o_s", "o_cn", "o_c", "o_r"]
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("brand_key", T.StringType()),
+        T.StructField("d_placements", T.LongType()),
+        T.StructField("d_spend", T.DoubleType()),
+        T.StructField("d_spend_n", T.LongType()),
+        T.StructField("d_spots", T.LongType()),
+        T.StructField("d_spots_n", T.LongType()),
+    ]
+)
+_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("o_l", T.LongType()), T.StructField("o_sn", T.BooleanType()), T.StructField("o_s", T.DoubleType()),
+        T.StructField("o_cn", T.BooleanType()), T.StructField("o_c", T.StringType()), T.StructField("o_r", T.StringType()),
+        T.StructField("counts", T.BooleanType()), T.StructField("day", T.DateType()), T.StructField("brand_key", T.StringType()),
+        T.StructField("spend", T.DoubleType()), T.StructField("spots", T.LongType()),
+    ]
+)
+
+
+def _version_rows(rows: DataFrame) -> DataFrame:
+    """Each delivery with its version order as plain columns and what it contributes."""
+    row = F.struct(*feed.FEED_COLUMNS)
+    o = feed.version_order(row)
+    keyed = rows.select(
+        "obs_id",
+        o.getField("l").alias("o_l"), o.getField("sn").alias("o_sn"), o.getField("s").alias("o_s"),
+        o.getField("cn").alias("o_cn"), o.getField("c").alias("o_c"), o.getField("r").alias("o_r"),
+        F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("observed_at"))).alias("day"),
+        Tx.company_name_key(F.col("source_brand")).alias("brand_key"),
+        (~Tx.is_placeholder(F.col("source_brand"))).alias("_ok"),
+        "spend", F.col("spots").cast("bigint").alias("spots"),
+    )
+    return keyed.withColumn("counts", F.col("_ok") & (F.col("brand_key") != "")).drop("_ok")
+
+
+def _order_key(r) -> tuple:
+    def n(v):
+        missing = v is None or (isinstance(v, float) and v != v)
+        return (missing, None if missing else v)
+    return (n(r["o_l"]), n(r["o_sn"]), n(r["o_s"]), n(r["o_cn"]), n(r["o_c"]), n(r["o_r"]))
+
+
+def _latest_version_deltas(key, batches, state):
+    """Keep the current version of one delivery; emit -old/+new contributions on change."""
+    current = None
+    if state.exists:
+        current = dict(zip(_STATE_SCHEMA.fieldNames(), state.get))
+    best = current
+    for pdf in batches:
+        for r in pdf.to_dict("records"):
+            if best is None or _order_key(r) < _order_key(best):
+                best = {f: r.get(f) for f in _STATE_SCHEMA.fieldNames()}
+    if best is current:
+        return
+    out = []
+
+    def contrib(v, sign):
+        if v is not None and v["counts"]:
+            spend = v["spend"]
+            has = spend is not None and spend == spend
+            spots = v["spots"]
+            has_spots = spots is not None and spots == spots
+            out.append((v["day"], v["brand_key"], sign, sign * spend if has else 0.0, sign if has else 0,
+                        sign * int(spots) if has_spots else 0, sign if has_spots else 0))
+
+    contrib(current, -1)
+    contrib(best, 1)
+    state.update(tuple(best[f] for f in _STATE_SCHEMA.fieldNames()))
+    if out:
+        yield pd.DataFrame(out, columns=DELTA_SCHEMA.fieldNames())
+
+
+def daily_counts_stateful(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily counts per brand key with the current version of each delivery in keyed state.
+
+    The state store (partitioned by delivery id across the cluster) holds one version
+    per delivery; a batch emits signed contributions only for deliveries whose current
+    version changed, so per-batch work grows with the batch, not with the history. The
+    deltas are logged per batch and summed per (day, brand_key) on read.
+    """
+    deltas_log = PartialLog(os.path.join(root, "deltas"), DELTA_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        deltas_log.write(batch, batch_id)
+
+    stream = read_stream(spark, base_dir, "ad_observations", SCHEMAS["ad_observations"], max_files_per_trigger)
+    deltas = _version_rows(feed.valid_rows(stream)).groupBy("obs_id").applyInPandasWithState(
+        _latest_version_deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    q = deltas.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(root, "checkpoint")).outputMode(
+        "append"
+    ).trigger(availableNow=True).start()
+    q.awaitTermination()
+    sums = deltas_log.read(spark).groupBy("day", "brand_key").agg(
+        F.sum("d_placements").alias("placements"), F.sum("d_spend").alias("spend"),
+        F.sum("d_spend_n").alias("spend_n"), F.sum("d_spots").alias("spots"), F.sum("d_spots_n").alias("spots_n"),
+    )
+    return sums.where(F.col("placements") > 0).select(
+        "day", "brand_key", F.col("placements").cast("bigint"),
+        F.when(F.col("spend_n") > 0, F.col("spend")).alias("spend"),
+        F.when(F.col("spots_n") > 0, F.col("spots")).cast("bigint").alias("spots"),
+    )

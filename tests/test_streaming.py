@@ -78,3 +78,17 @@ def test_upsert_is_order_free(spark, split_odd):
     twice = feed.merge_into(once, a.unionByName(b))
     full = feed.ad_feed_upsert(spark, split_odd)
     assert _rows(once, feed.FEED_COLUMNS) == _rows(full, feed.FEED_COLUMNS) == _rows(twice, feed.FEED_COLUMNS)
+
+
+def test_stateful_daily_counts_equal_batch_and_resume(spark, split_odd, tmp_path):
+    root = str(tmp_path / "s")
+    got = jobs.daily_counts_stateful(spark, split_odd, root, max_files_per_trigger=1)
+    again = jobs.daily_counts_stateful(spark, split_odd, root, max_files_per_trigger=1)
+    exp = jobs.daily_counts(feed.ad_feed_upsert(spark, split_odd))
+
+    def as_map(df):
+        return {(r.day, r.brand_key): (r.placements, None if r.spend is None else round(r.spend, 4), r.spots)
+                for r in df.collect()}
+
+    assert as_map(got) == as_map(exp)
+    assert as_map(again) == as_map(exp)
