@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotlight.llm.hashing import IS_SPACE, find_words, word_hashes
 from spotlight.llm.tables import held_out, read_corpus, text_or_empty
 
 #: Words of a passage, most labelled documents that the model is fitted on, attention units,
@@ -29,8 +30,6 @@ WIDTH = len(KINDS) + 5 + BUCKETS
 _KIND = np.full(256, len(KINDS), np.uint8)
 for _k, _members in enumerate(KINDS):
     _KIND[list(_members)] = _k
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_POWERS = np.cumprod(np.full(1 << 12, 0x9E3779B97F4A7C15, np.uint64))
 
 
 def encode_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -40,20 +39,14 @@ def encode_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     the word before, words seen earlier in the text, line breaks, whether it has words, and
     the spread of its words over hash buckets.
     """
-    data = np.frombuffer(b"".join(t + b" \n" for t in texts), np.uint8)
-    space = _SPACE[data]
-    first = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
-    text_ends = np.cumsum([len(t) + 2 for t in texts])
-    owner = np.searchsorted(text_ends, first, side="right")
+    data, first, owner = find_words(texts)
     counts = np.bincount(owner, minlength=len(texts))
     bags = np.maximum(-(-counts // PASSAGE), 1)
     out = np.zeros((bags.sum(), WIDTH), np.float32)
     if not len(first):
         return out, bags
-    words = np.add.reduceat((~space).astype(np.int64), first)
-    place = np.minimum(_places(first, len(data)), len(_POWERS) - 1)
-    hashes = np.add.reduceat(np.where(space, 0, data.astype(np.uint64) + np.uint64(1)) * _POWERS[place], first)
-    hashes ^= hashes >> np.uint64(29)
+    words = np.add.reduceat((~IS_SPACE[data]).astype(np.int64), first)
+    hashes = word_hashes(data, first)
     begin = np.cumsum(counts) - counts
     passage = (np.cumsum(bags) - bags)[owner] + (np.arange(len(first)) - begin[owner]) // PASSAGE
     size = np.maximum(np.bincount(passage, minlength=len(out)), 1)
@@ -72,13 +65,6 @@ def encode_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, bags
 
 
-def _places(first: np.ndarray, n: int) -> np.ndarray:
-    """Distance of each byte from the start of its word; 0 before the first word."""
-    start = np.zeros(n, np.int64)
-    start[first] = first
-    return np.arange(n) - np.maximum.accumulate(start)
-
-
 class Model(NamedTuple):
     """Scaling of the passage vectors, attention (``tanh`` and gate) and scoring weights."""
 
