@@ -25,8 +25,12 @@ def with_row(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def pass_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, empty ones among them."""
-    return apply_rules(with_row(docs, "text")).where("kept").select("row.*")
+    """Drop the documents that a quality rule rejects, empty ones among them.
+
+    Unlike a filter, which Spark would move below the projection and so compute the measures
+    again, ``inline`` reads the verdict that is there.
+    """
+    return apply_rules(with_row(docs, "text")).select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
