@@ -29,6 +29,9 @@ from spotlight.llm.tokens import tokenizer_path, word_ids
 
 MAGIC, END, CHUNK, BYTES, BITS = b"IDPLANES", 1, 1 << 17, 4, 32
 
+#: Words that a task remembers; fewer than elsewhere, as sorting the texts takes memory too.
+REMEMBERED = 200_000
+
 SHARDS = "path string, first_doc long, n_docs long, n_ids long"
 
 
@@ -140,7 +143,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end: int = END, plan
     tail = end.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, first = word_ids(tokenizer), None, None
+        encoder, writer, first = word_ids(tokenizer, REMEMBERED), None, None
         store, root = file_system(folder)
         name = f"{root}/{uuid4().hex}"
         for batch in batches:

@@ -7,8 +7,9 @@ import re
 from array import array
 from functools import lru_cache
 
-#: Words remembered by a Python worker before it starts afresh; about 250 MB.
-REMEMBERED = 1_000_000
+#: Words after which a Python worker starts a new memory. It looks up words in the last one
+#: too, so frequent words stay; both together take some 250 MB.
+REMEMBERED = 500_000
 
 #: A space next to other white space, where a text can't be cut without changing its ids.
 _RUN = re.compile(r" \s|\s |^ | \Z")
@@ -26,22 +27,22 @@ class WordIds(dict):
     words one after the other. Most words of a corpus repeat, which saves most merges.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._remembered, self._before = remembered, {}
 
     def whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        stem, end = word[:-1], word[-1:]
-        if stem.isalpha() and end in (".", ","):
-            ids = self[stem] + self.whole(end)
-        else:
-            ids = self.whole(" " + word)
+        ids = self._before.get(word)
+        if ids is None:
+            stem, end = word[:-1], word[-1:]
+            ids = self[stem] + self.whole(end) if stem.isalpha() and end in (".", ",") else self.whole(" " + word)
         self[word] = ids
         return ids
 
@@ -49,13 +50,14 @@ class WordIds(dict):
         """The ids of ``text``; white space in runs is left to the tokenizer."""
         if _RUN.search(text):
             return self.whole(text)
-        if len(self) > REMEMBERED:
+        if len(self) > self._remembered:
+            self._before = self.copy()
             self.clear()
         first, *rest = text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, remembered: int = REMEMBERED) -> WordIds:
     """The word memory of this Python worker for a tokenizer file."""
-    return WordIds(path)
+    return WordIds(path, remembered)
