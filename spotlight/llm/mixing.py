@@ -26,7 +26,10 @@ STEPS, GAP = 40, 1e-4
 #: Steps of the scale on which documents of a source are ranked for rounding.
 RANKS = 8192
 
-_SAME_SOURCE = F.col("s.source").eqNullSafe(F.col("t.source"))
+
+def same_source() -> Column:
+    """Join condition on source between the aliases ``s`` and ``t``; null equals null."""
+    return F.col("s.source").eqNullSafe(F.col("t.source"))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -78,7 +81,7 @@ def solve_multipliers(sizes: DataFrame, targets: DataFrame, steps: int = STEPS,
     start = F.when(part >= 1 - 1e-12, F.lit(float("inf"))).when(part > 0, F.ln(part / (1 - part))).otherwise(0.0)
     state = saved(
         targets.alias("s")
-        .join(means.alias("t"), _SAME_SOURCE, "left")
+        .join(means.alias("t"), same_source(), "left")
         .select("s.*", F.coalesce("t.mean", F.lit(1.0)).alias("mean"))
         .withColumns({"low": F.lit(-60.0), "high": F.lit(60.0), "multiplier": start}),
         "multipliers",
@@ -90,7 +93,7 @@ def solve_multipliers(sizes: DataFrame, targets: DataFrame, steps: int = STEPS,
         slope = F.sum(F.col("t.n") * size * size / F.col("s.mean") * rate * (1 - rate / MOST))
         now = (
             counts.alias("t")
-            .join(state.alias("s"), _SAME_SOURCE)
+            .join(state.alias("s"), same_source())
             .groupBy("t.source")
             .agg(words_taken.alias("expected"), slope.alias("slope"))
         )
@@ -102,7 +105,7 @@ def solve_multipliers(sizes: DataFrame, targets: DataFrame, steps: int = STEPS,
         step = F.when(newton.between(F.col("low"), F.col("high")), newton).otherwise((F.col("low") + F.col("high")) / 2)
         state = saved(
             state.alias("s")
-            .join(now.alias("t"), _SAME_SOURCE, "left")
+            .join(now.alias("t"), same_source(), "left")
             .select("s.*", F.coalesce("t.expected", F.lit(0.0)).alias("expected"), F.coalesce("t.slope", F.lit(0.0)).alias("slope"))
             .withColumns({"low": low, "high": high})
             .withColumn("gap", F.when(F.col("target") > 0, F.abs(over) / F.col("target")).otherwise(0.0))
@@ -132,7 +135,7 @@ def round_rates(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """
     rate = copy_rate(F.col("multiplier"), F.col("size"), F.col("mean"))
     offers = (
-        sizes.where("size > 0").alias("s").join(sources.alias("t"), _SAME_SOURCE).select("s.doc_id", "s.size", "t.*")
+        sizes.where("size > 0").alias("s").join(sources.alias("t"), same_source()).select("s.doc_id", "s.size", "t.*")
         .select("*", F.explode(F.array(*[_rank(F.col("doc_id"), rate, k) for k in range(MOST)])).alias("rank"))
     )
     by_rank = offers.groupBy("source", "rank").agg(F.sum("size").alias("words"), F.first("target").alias("target"))
@@ -140,20 +143,20 @@ def round_rates(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     fits = by_rank.withColumn("taken", running).where("taken <= target")
     cuts = saved(
         sources.alias("s")
-        .join(fits.groupBy("source").agg(F.max("rank").alias("cut"), F.max("taken").alias("taken")).alias("t"), _SAME_SOURCE, "left")
+        .join(fits.groupBy("source").agg(F.max("rank").alias("cut"), F.max("taken").alias("taken")).alias("t"), same_source(), "left")
         .select("s.*", F.coalesce("t.cut", F.lit(-1)).alias("cut"), (F.col("s.target") - F.coalesce("t.taken", F.lit(0))).alias("rest")),
         "mix-cuts",
     )
     left = F.col("t.rest")
     closing = (
         offers.alias("s")
-        .join(cuts.alias("t"), _SAME_SOURCE)
+        .join(cuts.alias("t"), same_source())
         .where((F.col("s.rank") > F.col("t.cut")) & (F.abs(left - F.col("s.size")) < left))
         .groupBy("s.source")
         .agg(F.min(F.struct(F.abs(left - F.col("s.size")), F.col("s.doc_id"))).alias("best"))
     )
     return saved(
-        cuts.alias("s").join(closing.alias("t"), _SAME_SOURCE, "left").select("s.*", F.col("t.best.doc_id").alias("closing")),
+        cuts.alias("s").join(closing.alias("t"), same_source(), "left").select("s.*", F.col("t.best.doc_id").alias("closing")),
         "mix-sources",
     )
 
@@ -174,7 +177,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     ranked = [(_rank(F.col("s.doc_id"), rate, k) <= F.col("t.cut")).cast("int") for k in range(MOST)]
     closing = F.coalesce(F.col("s.doc_id") == F.col("t.closing"), F.lit(False)).cast("int")
     copies = F.when(F.col("s.size") > 0, F.least(sum(ranked, closing), F.lit(MOST))).otherwise(0)
-    mixed = docs.alias("s").join(sources.alias("t"), _SAME_SOURCE, "left")
+    mixed = docs.alias("s").join(sources.alias("t"), same_source(), "left")
     return mixed.select("s.*", "t.source_size", "t.target", copies.alias("copies")).withColumn(
         "taken", F.col("copies") * F.col("size")
     )

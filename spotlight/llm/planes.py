@@ -30,7 +30,7 @@ from spotlight.llm.tokens import tokenizer_path, word_ids
 MAGIC, END, CHUNK, BYTES, BITS = b"IDPLANES", 1, 1 << 17, 4, 32
 
 #: Words that a task remembers; fewer than elsewhere, as sorting the texts takes memory too.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 SHARDS = "path string, first_doc long, n_docs long, n_ids long"
 
