@@ -115,38 +115,17 @@ def feed_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def brand_distinct_keys_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Distinct non-blank brand keys per media and month, estimated with HyperLogLog++.
-
-    The key is computed once per distinct (media, month, spelling), after a partial
-    aggregation, so the normalisation runs on spellings, not on feed rows. Groups are
-    estimated at relative standard deviation ``rsd``; only groups whose estimate is
-    below ``exact_below`` are counted exactly in a second, semi-joined pass, so small
-    groups are exact and large ones stay sketch-sized.
+def brand_distinct_keys_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct non-blank brand keys per media and month, estimated with theta sketches.
+
+    A sketch keeps up to 16,384 hashes: smaller groups are exact, larger ones within about
+    one percent. One scan and one partial aggregation serve every group size.
     """
-    f = feed(spark, base_dir)
-    spellings = (
-        f.select(
-            "media",
-            F.trunc(F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("observed_at"))), "month").alias("month"),
-            "source_brand",
-        )
-        .where(F.col("source_brand").isNotNull())
-        .distinct()
-        .withColumn("key", T.company_name_key(F.col("source_brand")))
-        .where(F.col("key") != "")
-        .select("media", "month", "key")
-    )
-    est = spellings.groupBy("media", "month").agg(F.approx_count_distinct("key", rsd).alias("approx"))
-    small = est.where(F.col("approx") < exact_below).select("media", "month")
-    exact = (
-        spellings.join(small, ["media", "month"], "left_semi")
-        .groupBy("media", "month")
-        .agg(F.count_distinct("key").alias("exact"))
-    )
-    return est.join(exact, ["media", "month"], "left").select(
-        "media", "month", F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("brands_estimate")
-    )
+    utc = F.convert_timezone(None, F.lit("UTC"), F.col("observed_at"))
+    key = F.nullif(T.company_name_key(F.col("source_brand")), F.lit(""))
+    keys = feed(spark, base_dir).select("media", F.trunc(F.to_date(utc), "month").alias("month"), key.alias("key"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("key", 14))
+    return keys.groupBy("media", "month").agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("brands_estimate"))
 
 
 # ---------------------------------------------------------------- master indexes

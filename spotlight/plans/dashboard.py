@@ -228,22 +228,14 @@ def unique_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders_customers(spark, base_dir).agg(F.count_distinct("o_custkey").alias("unique_customers"))
 
 
-EXACT_BELOW = 5000
+def unique_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct ordering customers from one theta sketch.
 
-
-def unique_customers_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct ordering customers: HyperLogLog++ at ``rsd`` relative error.
-
-    The sketch is one pass with a fixed-size state per task, so it costs the same at any
-    cardinality. Small cardinalities, where a sketch's error is large in relative terms
-    and an exact count is cheap, are counted exactly: when the estimate is below
-    ``EXACT_BELOW`` the job switches to an exact distinct count.
+    The sketch keeps up to 16,384 hashes: fewer customers are counted exactly, more within
+    about one percent, in one pass whatever their number.
     """
-    orders = orders_customers(spark, base_dir).select("o_custkey")
-    estimate = orders.agg(F.approx_count_distinct("o_custkey", rsd).alias("e")).first().e
-    if estimate is not None and estimate < EXACT_BELOW:
-        return orders.agg(F.count_distinct("o_custkey").cast("double").alias("unique_customers_estimate"))
-    return orders.agg(F.approx_count_distinct("o_custkey", rsd).cast("double").alias("unique_customers_estimate"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("o_custkey", 14))
+    return orders_customers(spark, base_dir).agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("unique_customers_estimate"))
 
 
 def revenue_by_priority(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -153,9 +153,10 @@ class LoadRejected(ValueError):
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """True if the folder holds data files; clusters need not write success markers."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "part-*")
+    found = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files)
+    return found is not None and len(found) > 0
 
 
 def load_weekly_table(rows: DataFrame, table_path: str, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -77,7 +77,8 @@ def run_feed_upsert(spark: SparkSession, base_dir: str, table_path: str, quarant
         merged = feed.latest_versions(deliveries)
     version = f"v={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
     _write(merged, os.path.join(table_path, version))
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
+    # Appended, so that a stop at any moment leaves the pointer to the last whole version.
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").text(
         os.path.join(table_path, "_current")
     )
     return {"table": os.path.join(table_path, version), "quarantine": quarantine_path}
@@ -89,7 +90,7 @@ def _current_version(spark: SparkSession, table_path: str) -> str | None:
     p = jvm.org.apache.hadoop.fs.Path(pointer)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return None
-    return spark.read.text(pointer).first().value
+    return spark.read.schema("value string").text(pointer).agg({"value": "max"}).first()[0]
 
 
 def read_feed_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -665,7 +665,8 @@ def alt_title_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
     one title id matches; ``candidates`` tells how many did.
     """
     def fold(c: Column) -> Column:
-        return T.collapse_ws(F.lower(T.ascii_fold(T.report_clean_title(c))))
+        folded = T.collapse_ws(F.lower(T.ascii_fold(T.report_clean_title(c))))
+        return F.regexp_replace(folded, "^(o|a|os|as), ", "$1 ")
 
     w = worklist(platform_titles(spark, base_dir)).withColumn("_year", T.lenient_year(F.col("release_year")))
     dim = titles(spark, base_dir).select(
