@@ -130,7 +130,10 @@ def subtree_hashes(root: Element) -> dict[int, int]:
 
 
 def article_text(root: Element, templates: set[int]) -> str:
-    """The blocks of text left without templates and marked elements, one per line."""
+    """The blocks of text left without templates and marked elements, one per line.
+
+    A recurring element inside a line, such as a word in bold, is part of its sentence.
+    """
     hashes = subtree_hashes(root) if templates else {}
     blocks, line = [], []
 
@@ -149,7 +152,9 @@ def article_text(root: Element, templates: set[int]) -> str:
             line.append(node)
         elif node.tag == "br":
             line.append(" ")
-        elif node.tag in UNREAD or node.tag in ASIDE or node.marked or hashes.get(id(node)) in templates:
+        elif node.tag in UNREAD or node.tag in ASIDE or node.marked or (
+            node.tag not in INLINE and hashes.get(id(node)) in templates
+        ):
             if node.tag not in INLINE:
                 end_block()
         elif node.tag in INLINE:
