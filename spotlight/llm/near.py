@@ -29,9 +29,10 @@ NGRAM, SIMILARITY, RECALL = 5, 0.8, 0.9999
 #: five standard errors below the threshold.
 PLACES, LOOSE = 64, 0.55
 
-#: Sets of a bucket that is compared at once, splits before larger ones are cut into blocks,
-#: and rows that one task compares.
-BUCKET, DEPTH, TASK_ROWS = 256, 4, 50_000
+#: Sets of a bucket that is compared at once, n-grams of a path before buckets are first counted
+#: and before larger ones are cut into blocks, and rows that one task compares. One n-gram alone
+#: would put every document that quotes a common passage into one bucket.
+BUCKET, START, DEPTH, TASK_ROWS = 256, 2, 4, 50_000
 
 _rng = np.random.default_rng(11)
 _FLIPS = _rng.integers(0, 1 << 63, PLACES, dtype=np.uint64)
@@ -95,12 +96,26 @@ def split(path: Column, places: Column) -> Column:
     return F.when(second, F.array_distinct(F.array(child(0), child(1)))).otherwise(F.array(child(0)))
 
 
+def runs_for(recall: float) -> int:
+    """Runs after which two sets of similarity SIMILARITY have met in a bucket with ``recall``.
+
+    ``apart`` is the chance that they share no path of DEPTH n-grams in one run.
+    """
+    apart, two = 0.0, 1 / SIMILARITY - 1
+    for _ in range(DEPTH):
+        lost = 1 - SIMILARITY + SIMILARITY * apart
+        apart = (1 - two) * lost + two * lost**2
+    return math.ceil(math.log(1 - recall) / math.log(apart))
+
+
 def chosen_paths(sets: DataFrame, runs: int) -> list[DataFrame]:
     """Buckets of two sets or more, as rows of path and id, that are ready to be compared."""
-    start = F.transform(F.sequence(F.lit(1), F.lit(runs)), lambda run: F.xxhash64(run))
-    rows = sets.select("id", F.explode(F.flatten(F.transform(start, lambda p: split(p, F.col("places"))))).alias("path"))
+    paths = F.transform(F.sequence(F.lit(1), F.lit(runs)), lambda run: F.xxhash64(run))
+    for _ in range(START):
+        paths = F.flatten(F.transform(paths, lambda p: split(p, F.col("places"))))
+    rows = sets.select("id", F.explode(paths).alias("path"))
     ready = []
-    for depth in range(1, DEPTH + 1):
+    for depth in range(START, DEPTH + 1):
         sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         shared = saved(rows.join(sizes, "path"), "paths")
         ready.append(shared.where(F.col("size") <= BUCKET).select("path", "id"))
@@ -216,7 +231,6 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     (null and empty ones too) have no links and a class of their own. Texts of equal words
     are compared once, so copies never form pairs.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY**2))
     signed = saved(sign(docs), "signatures")
     sets = saved(
         signed.groupBy("words_key").agg(
@@ -225,7 +239,7 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
         "word-sets",
     )
     places = sets.select("id", "places")
-    alike = [similar_in_buckets(buckets, places) for buckets in chosen_paths(places, runs)]
+    alike = [similar_in_buckets(buckets, places) for buckets in chosen_paths(places, runs_for(recall))]
     edges = alike[0]
     for more in alike[1:]:
         edges = edges.unionByName(more)
