@@ -24,7 +24,6 @@ DEFAULT_NATIONS = (
 DEFAULT_FROM = dt.date(1994, 1, 1)
 DEFAULT_TO = dt.date(1994, 1, 31)
 DEFAULT_SHIP_MODE = "l_shipmode"
-FALLBACK_SHIP_MODE = "l_linestatus"
 MONEY = "decimal(38,2)"
 
 # Revenue bands of the customer table, as (upper bound inclusive, background colour).
@@ -36,66 +35,12 @@ def _money_sum(col: str) -> Column:
     return F.sum(F.col(col).cast(MONEY)).cast("double")
 
 
-def chosen_nations(spark: SparkSession, base_dir: str, nations: Sequence[str] | None = None) -> list[str]:
-    """The nation names to chart.
-
-    With no list, the dashboard's eight nations are used when the nation table holds any
-    of them; otherwise eight present names stand in for them: the first four and the last
-    four by nation key. The nation dimension has a few dozen rows, so reading its names is
-    cheap.
-    """
-    if nations is not None:
-        return list(nations)
-    names = [
-        r.n_name
-        for r in read_table(spark, base_dir, "nation")
-        .where(F.col("n_name").isNotNull())
-        .select("n_nationkey", "n_name")
-        .orderBy("n_nationkey")
-        .collect()
-    ]
-    if any(n in DEFAULT_NATIONS for n in names):
-        return list(DEFAULT_NATIONS)
-    return names[:4] + names[-4:] if len(names) > 8 else names
-
-
-def order_window(
-    spark: SparkSession, base_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None
-) -> tuple[dt.date, dt.date]:
-    """The exclusive (from, to) window of the order-value dataset.
-
-    Without parameters it is January 1994; when no order falls in it, the same window is
-    moved to the earliest year whose January window holds orders.
-    """
-    if date_from is not None and date_to is not None:
-        return date_from, date_to
-    orders = read_table(spark, base_dir, "orders").select("o_orderdate")
-    in_window = _between_exclusive(F.col("o_orderdate"), DEFAULT_FROM, DEFAULT_TO)
-    if orders.where(in_window).limit(1).count() > 0:
-        return DEFAULT_FROM, DEFAULT_TO
-    d = F.col("o_orderdate")
-    first_year = (
-        orders.where((F.month(d) == 1) & (F.dayofmonth(d) < 31) & (d > F.date_trunc("year", d)))
-        .agg(F.min(F.year(d)).alias("y"))
-        .first()
-    )
-    if first_year is None or first_year.y is None:
-        return DEFAULT_FROM, DEFAULT_TO
-    y = int(first_year.y)
-    return dt.date(y, 1, 1), dt.date(y, 1, 31)
-
-
 def _between_exclusive(col: Column, date_from: dt.date, date_to: dt.date) -> Column:
     lo = F.lit(dt.datetime.combine(date_from, dt.time())).cast("timestamp")
     hi = F.lit(dt.datetime.combine(date_to, dt.time())).cast("timestamp")
     return (col > lo) & (col < hi)
 
 
-def ship_mode_column(lineitem: DataFrame, ship_mode_col: str = DEFAULT_SHIP_MODE) -> str:
-    """The ship-mode column: the requested one, or line status where lineitem lacks it."""
-    return ship_mode_col if ship_mode_col in lineitem.columns else FALLBACK_SHIP_MODE
-
-
 # ---------------------------------------------------------------- datasets
 
 
@@ -125,31 +70,29 @@ def lines_by_priority_mode_date(
     spark: SparkSession, base_dir: str, ship_mode_col: str = DEFAULT_SHIP_MODE
 ) -> DataFrame:
     """Joined line count per order priority, ship mode and order date."""
-    lineitem = read_table(spark, base_dir, "lineitem")
-    mode = ship_mode_column(lineitem, ship_mode_col)
+    lineitem = read_table(spark, base_dir, "lineitem").select("l_orderkey", ship_mode_col)
     orders = read_table(spark, base_dir, "orders").select("o_orderkey", "o_orderpriority", "o_orderdate")
     return (
-        orders.join(lineitem.select("l_orderkey", mode), F.col("o_orderkey") == F.col("l_orderkey"))
-        .groupBy(F.col("o_orderpriority").alias("priority"), F.col(mode).alias("ship_mode"), "o_orderdate")
+        orders.join(lineitem, F.col("o_orderkey") == F.col("l_orderkey"))
+        .groupBy(F.col("o_orderpriority").alias("priority"), F.col(ship_mode_col).alias("ship_mode"), "o_orderdate")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
 
 
 def revenue_by_nation_date(
-    spark: SparkSession, base_dir: str, nations: Sequence[str] | None = None
+    spark: SparkSession, base_dir: str, nations: Sequence[str] = DEFAULT_NATIONS
 ) -> DataFrame:
     """Weighted revenue per order date for the chosen nations.
 
     The nation filter is applied to the nation dimension before the joins, so it prunes
     customers and then orders through the join keys.
     """
-    names = chosen_nations(spark, base_dir, nations)
-    nation = read_table(spark, base_dir, "nation").where(F.col("n_name").isin(names)).select("n_nationkey", "n_name")
+    nation = read_table(spark, base_dir, "nation").select("n_nationkey", "n_name").where(F.col("n_name").isin(*nations))
     customer = read_table(spark, base_dir, "customer").select("c_custkey", "c_nationkey")
     orders = read_table(spark, base_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
     lineitem = read_table(spark, base_dir, "lineitem").select("l_orderkey", "l_extendedprice", "l_discount")
     joined = (
-        customer.join(F.broadcast(nation), F.col("c_nationkey") == F.col("n_nationkey"))
+        customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
         .join(orders, F.col("c_custkey") == F.col("o_custkey"))
         .join(lineitem, F.col("l_orderkey") == F.col("o_orderkey"))
     )
@@ -160,13 +103,12 @@ def revenue_by_nation_date(
 
 
 def order_value_by_day_priority(
-    spark: SparkSession, base_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None
+    spark: SparkSession, base_dir: str, date_from: dt.date = DEFAULT_FROM, date_to: dt.date = DEFAULT_TO
 ) -> DataFrame:
     """Total order value per order date and priority strictly between two dates."""
-    lo, hi = order_window(spark, base_dir, date_from, date_to)
     return (
         read_table(spark, base_dir, "orders")
-        .where(_between_exclusive(F.col("o_orderdate"), lo, hi))
+        .where(_between_exclusive(F.col("o_orderdate"), date_from, date_to))
         .groupBy(F.col("o_orderdate").alias("Date"), F.col("o_orderpriority").alias("Priority"))
         .agg(_money_sum("o_totalprice").alias("total_price"))
     )
@@ -238,14 +180,16 @@ def unique_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders_customers(spark, base_dir).agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("unique_customers_estimate"))
 
 
-def revenue_by_priority(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total order value per priority over the dated order-value dataset."""
-    return order_value_by_day_priority(spark, base_dir).groupBy("Priority").agg(
+def revenue_by_priority(
+    spark: SparkSession, base_dir: str, date_from: dt.date = DEFAULT_FROM, date_to: dt.date = DEFAULT_TO
+) -> DataFrame:
+    """Total order value per priority strictly between two dates."""
+    return order_value_by_day_priority(spark, base_dir, date_from, date_to).groupBy("Priority").agg(
         _money_sum("total_price").alias("total_price")
     )
 
 
-def yearly_revenue_by_nation(spark: SparkSession, base_dir: str, nations: Sequence[str] | None = None) -> DataFrame:
+def yearly_revenue_by_nation(spark: SparkSession, base_dir: str, nations: Sequence[str] = DEFAULT_NATIONS) -> DataFrame:
     """Weighted revenue per year and nation for the chosen nations."""
     return (
         revenue_by_nation_date(spark, base_dir, nations)
@@ -263,10 +207,12 @@ def priority_mode_matrix(spark: SparkSession, base_dir: str, ship_mode_col: str
     )
 
 
-def daily_revenue_by_priority(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily order value per priority within the dataset's date window."""
+def daily_revenue_by_priority(
+    spark: SparkSession, base_dir: str, date_from: dt.date = DEFAULT_FROM, date_to: dt.date = DEFAULT_TO
+) -> DataFrame:
+    """Daily order value per priority strictly between two dates."""
     return (
-        order_value_by_day_priority(spark, base_dir)
+        order_value_by_day_priority(spark, base_dir, date_from, date_to)
         .groupBy(F.to_date("Date").alias("day"), "Priority")
         .agg(_money_sum("total_price").alias("total_price"))
     )
@@ -288,20 +234,23 @@ def date_filter_counts(
     date_from: dt.date | None = None,
     date_to: dt.date | None = None,
     predicates: dict[str, Callable[[DataFrame], Column]] | None = None,
+    nations: Sequence[str] = DEFAULT_NATIONS,
+    ship_mode_col: str = DEFAULT_SHIP_MODE,
+    order_window: tuple[dt.date, dt.date] = (DEFAULT_FROM, DEFAULT_TO),
 ) -> DataFrame:
     """One dashboard-wide date range applied to five datasets.
 
     Each dataset binds one date field; rows with that date in ``[from, to]`` (inclusive,
     as the dashboard's range picker is) are counted per date, together with the rows
     that pass the dataset's filter predicate. Without a range, the whole span of the
-    order dates is used. Output: dataset, date, rows, passing.
+    order dates is used. The last three parameters are those of the datasets. Output: dataset, date, rows, passing.
     """
     datasets = {
         "orders_customers": (orders_customers(spark, base_dir), "o_orderdate"),
         "returns_by_shipdate_supplier": (returns_by_shipdate_supplier(spark, base_dir), "l_shipdate"),
-        "lines_by_priority_mode_date": (lines_by_priority_mode_date(spark, base_dir), "o_orderdate"),
-        "revenue_by_nation_date": (revenue_by_nation_date(spark, base_dir), "o_orderdate"),
-        "order_value_by_day_priority": (order_value_by_day_priority(spark, base_dir), "Date"),
+        "lines_by_priority_mode_date": (lines_by_priority_mode_date(spark, base_dir, ship_mode_col), "o_orderdate"),
+        "revenue_by_nation_date": (revenue_by_nation_date(spark, base_dir, nations), "o_orderdate"),
+        "order_value_by_day_priority": (order_value_by_day_priority(spark, base_dir, *order_window), "Date"),
     }
     preds = {**_default_predicates(), **(predicates or {})}
     parts = []

@@ -1,52 +1,22 @@
 """Reference SQL for the dashboard jobs, in DuckDB's dialect.
 
 Each constant states what one job returns, over the input tables registered as views
-under their own names; the tests run both and compare. The chosen nations and the
-order-date window follow the same defaulting rules as the jobs.
+under their own names; the tests run both and compare. The jobs get the same parameters:
+the nations and dates below, and l_linestatus as the ship mode.
 """
 
 CHOSEN_NATIONS_CTE = """
-nation_names AS (SELECT n_nationkey, n_name FROM nation WHERE n_name IS NOT NULL),
-has_default AS (
-  SELECT count(*) > 0 AS h FROM nation_names
-  WHERE n_name IN ('ARGENTINA', 'UNITED KINGDOM', 'FRANCE', 'BRAZIL', 'CHINA', 'UNITED STATES', 'JAPAN', 'JORDAN')
-),
-ranked_nations AS (
-  SELECT n_name, row_number() OVER (ORDER BY n_nationkey) AS rn, count(*) OVER () AS cnt FROM nation_names
-),
-chosen AS (
-  SELECT DISTINCT n_name FROM nation_names
-  WHERE (SELECT h FROM has_default)
-    AND n_name IN ('ARGENTINA', 'UNITED KINGDOM', 'FRANCE', 'BRAZIL', 'CHINA', 'UNITED STATES', 'JAPAN', 'JORDAN')
-  UNION ALL
-  SELECT DISTINCT n_name FROM ranked_nations
-  WHERE NOT (SELECT h FROM has_default) AND (cnt <= 8 OR rn <= 4 OR rn > cnt - 4)
+chosen (n_name) AS (
+  VALUES ('NATION_0'), ('NATION_1'), ('NATION_2'), ('NATION_3'), ('NATION_21'), ('NATION_22'), ('NATION_23'), ('NATION_24')
 )
 """
 
 ORDER_WINDOW_CTE = """
-default_hits AS (
-  SELECT count(*) AS c FROM orders
-  WHERE o_orderdate > TIMESTAMP '1994-01-01 00:00:00' AND o_orderdate < TIMESTAMP '1994-01-31 00:00:00'
-),
-first_year AS (
-  SELECT min(year(o_orderdate)) AS y FROM orders
-  WHERE month(o_orderdate) = 1 AND day(o_orderdate) < 31 AND o_orderdate > date_trunc('year', o_orderdate)
-),
-win AS (
-  SELECT
-    CASE WHEN (SELECT c FROM default_hits) > 0 OR (SELECT y FROM first_year) IS NULL
-         THEN TIMESTAMP '1994-01-01 00:00:00'
-         ELSE make_timestamp((SELECT y FROM first_year), 1, 1, 0, 0, 0) END AS lo,
-    CASE WHEN (SELECT c FROM default_hits) > 0 OR (SELECT y FROM first_year) IS NULL
-         THEN TIMESTAMP '1994-01-31 00:00:00'
-         ELSE make_timestamp((SELECT y FROM first_year), 1, 31, 0, 0, 0) END AS hi
-),
 order_value AS (
   SELECT o_orderdate AS "Date", o_orderpriority AS "Priority",
          CAST(sum(CAST(o_totalprice AS DECIMAL(38, 2))) AS DOUBLE) AS total_price
-  FROM orders, win
-  WHERE o_orderdate > win.lo AND o_orderdate < win.hi
+  FROM orders
+  WHERE o_orderdate > TIMESTAMP '1995-01-01 00:00:00' AND o_orderdate < TIMESTAMP '1995-01-31 00:00:00'
   GROUP BY 1, 2
 )
 """
