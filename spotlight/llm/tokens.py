@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from functools import lru_cache
 
@@ -11,8 +10,9 @@ from functools import lru_cache
 #: too, so frequent words stay; both together take some 250 MB.
 REMEMBERED = 500_000
 
-#: A space next to other white space, where a text can't be cut without changing its ids.
-_RUN = re.compile(r" \s|\s |^ | \Z")
+
+class Uncuttable(ValueError):
+    """White space next to the space before a word: the ids there depend on both."""
 
 
 def tokenizer_path(name: str) -> str:
@@ -34,6 +34,7 @@ class WordIds(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._remembered, self._before = remembered, {}
+        self._marks = {mark: self.whole(mark) for mark in ".,"}
 
     def whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -41,20 +42,25 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self._before.get(word)
         if ids is None:
-            stem, end = word[:-1], word[-1:]
-            ids = self[stem] + self.whole(end) if stem.isalpha() and end in (".", ",") else self.whole(" " + word)
+            if not word or word[0].isspace() or word[-1].isspace():
+                raise Uncuttable
+            stem, mark = word[:-1], self._marks.get(word[-1])
+            ids = self[stem] + mark if mark and stem.isalpha() else self.whole(" " + word)
         self[word] = ids
         return ids
 
     def text(self, text: str) -> bytes:
-        """The ids of ``text``; white space in runs is left to the tokenizer."""
-        if _RUN.search(text):
-            return self.whole(text)
+        """The ids of ``text``, by words unless white space stands in runs or at an end."""
         if len(self) > self._remembered:
             self._before = self.copy()
             self.clear()
         first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+        if not first or first[-1].isspace():
+            return self.whole(text)
+        try:
+            return self.whole(first) + b"".join(map(self.__getitem__, rest))
+        except Uncuttable:
+            return self.whole(text)
 
 
 @lru_cache(maxsize=2)
