@@ -21,15 +21,12 @@ from pyspark.sql import functions as F
 from spotlight.session import cut_lineage
 
 
-class RoundLimitExceeded(RuntimeError):
-    pass
-
-
-def greedy_leaders(nodes: DataFrame, key_col: str, order: Column, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def greedy_leaders(nodes: DataFrame, key_col: str, order: Column, edges: DataFrame) -> DataFrame:
     """Return ``(key, leader)`` for every node.
 
     ``order`` is a column of ``nodes`` (a struct or scalar) giving the walk order;
-    ``edges`` holds undirected pairs ``(a, b)`` of similar keys.
+    ``edges`` holds undirected pairs ``(a, b)`` of similar keys. The first undecided key of
+    the walk becomes a leader in every round, so the rounds come to an end.
     """
     n = cut_lineage(nodes.select(F.col(key_col).alias("key"), order.alias("ord")))
     e = edges.select("a", "b").where(F.col("a") != F.col("b"))
@@ -40,11 +37,7 @@ def greedy_leaders(nodes: DataFrame, key_col: str, order: Column, edges: DataFra
     )
     undecided = n
     leader_parts = []
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RoundLimitExceeded(f"greedy clustering did not finish within {max_rounds} rounds")
         blocked = live.where(F.col("ob") < F.col("oa")).select(F.col("a").alias("key")).distinct()
         new_leaders = cut_lineage(undecided.join(blocked, "key", "left_anti").select("key"))
         leader_parts.append(new_leaders)
@@ -55,7 +48,7 @@ def greedy_leaders(nodes: DataFrame, key_col: str, order: Column, edges: DataFra
         if undecided.limit(1).count() == 0:
             break
         keep = undecided.select("key")
-        live = (
+        live = cut_lineage(
             live.join(keep.select(F.col("key").alias("a")), "a", "left_semi")
             .join(keep.select(F.col("key").alias("b")), "b", "left_semi")
         )

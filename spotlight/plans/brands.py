@@ -232,6 +232,7 @@ def _guarded_fuzzy(probe: DataFrame, probe_col: str, choices: DataFrame, choice_
 def match_cascade(collapsed: DataFrame, indexes: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Five tiers, each on the previous residual: alias exact, clean exact, brand fuzzy,
     advertiser exact, advertiser fuzzy. Returns the collapsed rows with match columns."""
+    indexes = cut_lineage(indexes)
     alias_ix = _index(indexes, "alias")
     clean_ix = _index(indexes, "clean")
     adv_ix = _index(indexes, "advertiser")
@@ -353,12 +354,12 @@ def brand_match_single_field(spark: SparkSession, base_dir: str, threshold: floa
         .drop("_spelling")
         .where(F.col("brand_key") != "")
     )
-    rows = (
+    rows = cut_lineage(
         per_spelling.groupBy("brand_key")
         .agg(F.sum("n").cast("bigint").alias("n"), *merge_first_value_parts(["source_brand"]))
         .select("brand_key", F.col("source_brand.v").alias("raw_name"), "n")
     )
-    alias_ix = _index(master_indexes(spark, base_dir), "alias")
+    alias_ix = cut_lineage(_index(master_indexes(spark, base_dir), "alias"))
     exact = rows.join(alias_ix.select(F.col("key").alias("brand_key"), "alias", "clean_brand", "advertiser"), "brand_key")
     rest = rows.join(exact.select("brand_key"), "brand_key", "left_anti")
     best = fuzzy.best_matches(rest, "brand_key", alias_ix, "key", scorer="token_set", tie_col="row_ord")

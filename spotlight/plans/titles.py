@@ -398,27 +398,31 @@ def title_id_from_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolve_cascade(rows: DataFrame, key_col: str, hits: DataFrame, order: Sequence[str] = DEFAULT_CASCADE,
                     id_col: str = "title_id", source_col: str = "source") -> DataFrame:
-    """Fill null ``id_col`` from the providers' hits in ``order``; ``source_col`` names the provider.
+    """Fill null ``id_col`` from the first provider in ``order`` that has an id; ``source_col`` names it.
 
-    Each stage is an equi-join of the still-unresolved keys with that provider's hits,
-    so a key resolved earlier is never looked up again; repeating a provider is a no-op.
+    Repeating a provider changes nothing. Rows without a key are dealt out by a hash of
+    their values, so that the join does not send them all to one task.
     """
-    seen: list[str] = []
-    for p in order:
-        if p not in seen:
-            seen.append(p)
-    found = hits.where(F.col("title_id").isNotNull())
-    out = rows
-    for p in seen:
-        h = found.where(F.col("service") == p).select(
-            F.col("case_key").alias(key_col), F.col("title_id").alias(f"_{p}_id")
-        )
-        out = out.join(h, key_col, "left")
-        fill = F.col(id_col).isNull() & F.col(f"_{p}_id").isNotNull()
-        out = out.withColumn(source_col, F.when(fill, F.lit(p)).otherwise(F.col(source_col))).withColumn(
-            id_col, F.coalesce(F.col(id_col), F.col(f"_{p}_id"))
-        ).drop(f"_{p}_id")
-    return out
+    first = first_hits(hits, order).select(F.col("case_key").alias("_probe"), F.struct("title_id", "service").alias("_hit"))
+    spread = F.xxhash64(*[c for c in rows.columns if c != key_col]).cast("string")
+    out = rows.withColumn("_probe", F.coalesce(F.col(key_col), spread)).join(first, "_probe", "left")
+    fill = F.col(id_col).isNull() & F.col("_hit").isNotNull()
+    return (
+        out.withColumn(source_col, F.when(fill, F.col("_hit.service")).otherwise(F.col(source_col)))
+        .withColumn(id_col, F.coalesce(F.col(id_col), F.col("_hit.title_id")))
+        .drop("_probe", "_hit")
+    )
+
+
+def first_hits(hits: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per case, the id of the first provider in ``order`` that has one."""
+    place = F.array_position(F.array(*map(F.lit, order)), F.col("service"))
+    return (
+        hits.where(F.col("title_id").isNotNull() & F.col("service").isin(*order))
+        .groupBy("case_key")
+        .agg(F.min_by(F.struct("title_id", "service"), place).alias("_first"))
+        .select("case_key", "_first.*")
+    )
 
 
 def backfill(mapping_df: DataFrame, hits: DataFrame, order: Sequence[str] = DEFAULT_CASCADE) -> DataFrame:
@@ -439,40 +443,21 @@ def backfill_resumable(rows: DataFrame, key_col: str, hits: DataFrame, state_dir
                        order: Sequence[str] = DEFAULT_CASCADE) -> DataFrame:
     """Cascade that saves each provider's results under ``state_dir`` and resumes from them.
 
-    Stage ``i`` writes the keys it resolved to ``state_dir/stage=i``. On a rerun, keys
-    already saved by any stage are taken from the saved results and skipped by the
-    lookups, so a stop between stages loses no work and repeats no lookups.
+    Each provider looks up only the keys without a saved id and appends what it finds. A
+    rerun therefore repeats no resolved lookup, and it looks up keys that arrived since.
     """
     spark = rows.sparkSession
+    state = os.path.join(state_dir, "resolved")
+    schema = f"`{key_col}` string, title_id string, source string"
+    spark.createDataFrame([], schema).write.mode("append").parquet(state)  # a first run has a table to read, too
     keys = rows.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-    saved_parts = []
-    for i, p in enumerate(dict.fromkeys(order)):
-        path = os.path.join(state_dir, f"stage={i}")
-        if _exists(spark, path):
-            saved_parts.append(spark.read.parquet(path))
-            continue
-        todo = keys
-        for s in saved_parts:
-            todo = todo.join(s.select(key_col), key_col, "left_anti")
-        h = hits.where((F.col("service") == p) & F.col("title_id").isNotNull()).select(
-            F.col("case_key").alias(key_col), "title_id"
+    for provider in dict.fromkeys(order):
+        todo = keys.join(spark.read.schema(schema).parquet(state), key_col, "left_anti")
+        found = hits.where((F.col("service") == provider) & F.col("title_id").isNotNull()).select(
+            F.col("case_key").alias(key_col), "title_id", F.lit(provider).alias("source")
         )
-        todo.join(h, key_col).withColumn("source", F.lit(p)).write.mode("overwrite").parquet(path)
-        saved_parts.append(spark.read.parquet(path))
-    resolved = None
-    for s in saved_parts:
-        resolved = s if resolved is None else resolved.unionByName(s.join(resolved.select(key_col), key_col, "left_anti"))
-    base = rows.drop("title_id", "source") if "title_id" in rows.columns else rows
-    if resolved is None:
-        return base.withColumn("title_id", F.lit(None).cast("string")).withColumn("source", F.lit(None).cast("string"))
-    return base.join(resolved, key_col, "left")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+        todo.join(found, key_col).write.mode("append").parquet(state)
+    return rows.drop("title_id", "source").join(spark.read.schema(schema).parquet(state), key_col, "left")
 
 
 # ---------------------------------------------------------------- refresh and coverage
