@@ -155,6 +155,17 @@ def test_language_model_base_and_distribution(docs, empty):
     assert language_model.score_documents(empty, empty).count() == 0
 
 
+def test_language_model_uses_rare_ngrams(docs, monkeypatch):
+    """Scores are the same whether tasks hold all words and n-grams or only the most frequent."""
+    training = docs.where("doc_id < 10")
+    scores = lambda: sorted(map(tuple, language_model.score_documents(docs.where("doc_id > 0"), training).collect()))
+    whole = scores()
+    for listed, arc in ((4e-6, 0.01), (0.01, 0.02), (1, 1)):
+        monkeypatch.setattr(language_model, "LISTED", listed)
+        monkeypatch.setattr(language_model, "ARC", arc)
+        assert [pytest.approx(row, rel=1e-9) for row in whole] == scores()
+
+
 def test_automaton_states_sum_to_one():
     counts = {b"a": 50, b"b": 30, b"c": 20}
     model = language_model.Automaton(counts, 10, 110, 4, 1)
