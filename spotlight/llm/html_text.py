@@ -2,7 +2,8 @@
 
 Menus, footers and notices come from a site's templates, so their markup repeats from page
 to page. Every element's subtree is hashed; Spark counts the hashes per host, and subtrees
-found on most pages of a host are cut from its pages. Elements whose tag or class says that
+found on most pages of a host are cut from its pages. Copies of a page, as under URLs with
+tracking parameters, count once, since they repeat the article too. Elements whose tag or class says that
 they are no part of an article go too, which also covers hosts with few pages.
 """
 
@@ -175,16 +176,23 @@ def site_templates(pages: DataFrame, share: float = SHARE, least: int = PAGES) -
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(set(subtree_hashes(parse(html.as_py())).values())) for html in batch.column(1)]
+            found = []
+            for html in batch.column(1):
+                root = parse(html.as_py())
+                below = subtree_hashes(root)
+                found.append((below.get(id(root)), sorted(set(below.values()))))
+            page, below = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["host", "hashes"]
+                [batch.column(0), pa.array(page, pa.int64()), pa.array(below, pa.list_(pa.int64()))],
+                names=["host", "page", "hashes"],
             )
 
     # The null beside the hashes counts the host's pages.
     each = F.explode(F.array_append("hashes", F.lit(None).cast("long"))).alias("hash")
+    hashed = pages.select("host", "html").mapInArrow(hashes, "host string, page long, hashes array<long>")
+    distinct = hashed.groupBy("host", "page").agg(F.any_value("hashes").alias("hashes"))
     counts = saved(
-        pages.select("host", "html").mapInArrow(hashes, "host string, hashes array<long>").select("host", each)
-        .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least),
+        distinct.select("host", each).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least),
         "subtree-counts",
     )
     sizes = counts.where("hash is null").select("host", F.col("n").alias("pages"))

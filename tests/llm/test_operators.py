@@ -196,6 +196,18 @@ def test_page_text(spark):
     assert got[3].n_chars == len(got[3].text) and got[3].url == "http://h.org/x"
 
 
+def page_texts(spark, pages):
+    df = spark.createDataFrame([(k, *page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_text(df).orderBy("page_id").collect()]
+
+
+def test_copied_pages_keep_their_text(spark):
+    page = "<body><div>Home</div><article><p>story {}</p></article><script>{}</script></body>"
+    copies = [(f"http://h.org/a?from={k}", page.format("one", k)) for k in range(12)]
+    others = [(f"http://h.org/{k}", page.format(k, 0)) for k in range(5)]
+    assert page_texts(spark, copies + others) == ["story one"] * 12 + [f"story {k}" for k in range(5)]
+
+
 def test_url_verdicts(spark):
     listed = {"http://A.Example.org/es/1": "example.org/es/", "https://x.com/de/": "com/de/", "http://b.org/x?a": "org/", "http://example.org/en/12": "example.org/en/1"}
     other = ["http://n.net/es/4", "http://n.net", None, "no url", "http://notorg/x"]
