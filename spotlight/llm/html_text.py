@@ -27,7 +27,10 @@ SHARE, PAGES = 0.5, 5
 #: Elements without content, without readable text, and with text beside the article.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD = frozenset("script style noscript template svg math iframe object head title textarea select".split())
-ASIDE = frozenset("nav header footer aside form button menu dialog".split())
+ASIDE = frozenset("nav header footer aside button menu dialog".split())
+
+#: Elements around an article, whose classes describe the page, as in "no-sidebar".
+LAYOUT = frozenset("html body main article".split())
 
 #: Elements inside a line of text; all others start a block.
 INLINE = frozenset(
@@ -56,12 +59,15 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    """An element with its children: elements and strings."""
+    """An element with its children: elements and strings.
+
+    ``marked`` elements are no part of an article unless they are around it.
+    """
 
-    __slots__ = ("tag", "children", "marked")
+    __slots__ = ("tag", "children", "marked", "hidden")
 
-    def __init__(self, tag: str, marked: bool = False):
-        self.tag, self.marked, self.children = tag, marked, []
+    def __init__(self, tag: str, marked: bool = False, hidden: bool = False):
+        self.tag, self.marked, self.hidden, self.children = tag, marked, hidden, []
 
 
 class TreeBuilder(HTMLParser):
@@ -81,7 +87,7 @@ class TreeBuilder(HTMLParser):
                 break
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" for name, _ in attrs)
-        element = Element(tag, hidden or bool(named and MARKED.search(named)))
+        element = Element(tag, tag == "form" or bool(named and MARKED.search(named)), hidden)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -130,13 +136,39 @@ def subtree_hashes(root: Element) -> dict[int, int]:
     return hashes
 
 
+def text_sizes(root: Element, links: bool = False) -> dict[int, int]:
+    """Characters of text below each element, by ``id``; text of links only with ``links``."""
+    sizes: dict[int, int] = {}
+    order, stack = [], [root]
+    while stack:
+        element = stack.pop()
+        order.append(element)
+        stack += [
+            c for c in element.children
+            if isinstance(c, Element) and not (c.tag in UNREAD or c.tag in ASIDE or c.hidden or c.tag == "a" and not links)
+        ]
+    for element in reversed(order):
+        sizes[id(element)] = sum(
+            len(SPACE.sub("", c)) if isinstance(c, str) else sizes.get(id(c), 0) for c in element.children
+        )
+    return sizes if sizes[id(root)] or links else text_sizes(root, True)
+
+
 def article_text(root: Element, templates: set[int]) -> str:
     """The blocks of text left without templates and marked elements, one per line.
 
-    A recurring element inside a line, such as a word in bold, is part of its sentence.
+    A marked element that holds most of the page's text is a layout around the article, and
+    only what is marked inside it goes. A recurring element inside a line, such as a word in bold, is part of its sentence.
     """
     hashes = subtree_hashes(root) if templates else {}
-    blocks, line = [], []
+    blocks, line, sizes = [], [], {}
+
+    def is_layout(element: Element) -> bool:
+        if element.tag in LAYOUT:
+            return True
+        if not sizes:
+            sizes.update(text_sizes(root))
+        return 2 * sizes.get(id(element), 0) > sizes[id(root)]
 
     def end_block() -> None:
         words = SPACE.sub(" ", "".join(line)).strip()
@@ -153,9 +185,9 @@ def article_text(root: Element, templates: set[int]) -> str:
             line.append(node)
         elif node.tag == "br":
             line.append(" ")
-        elif node.tag in UNREAD or node.tag in ASIDE or node.marked or (
+        elif node.tag in UNREAD or node.tag in ASIDE or node.hidden or (
             node.tag not in INLINE and hashes.get(id(node)) in templates
-        ):
+        ) or (node.marked and not is_layout(node)):
             if node.tag not in INLINE:
                 end_block()
         elif node.tag in INLINE:

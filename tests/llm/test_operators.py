@@ -208,6 +208,17 @@ def test_copied_pages_keep_their_text(spark):
     assert page_texts(spark, copies + others) == ["story one"] * 12 + [f"story {k}" for k in range(5)]
 
 
+def test_layout_classes_keep_the_article():
+    text = "<p>A long story of many words.</p><div class='comments'>no</div><form>Your name</form>"
+    pages = [
+        f"<body class='single no-sidebar'>{text}</body>",
+        f"<div class='has-sidebar'><ul class='menu'><li><a>{'Many links ' * 9}</a></ul>{text}</div>",
+        f"<form action='/'><main id='search'><article class='comments-open'>{text}</article></main></form>",
+        "<div class='has-sidebar'><a>A long story of many words.</a></div><div hidden>no</div>",
+    ]
+    assert [html_text.article_text(html_text.parse(page), set()) for page in pages] == ["A long story of many words."] * 4
+
+
 def test_url_verdicts(spark):
     listed = {"http://A.Example.org/es/1": "example.org/es/", "https://x.com/de/": "com/de/", "http://b.org/x?a": "org/", "http://example.org/en/12": "example.org/en/1"}
     other = ["http://n.net/es/4", "http://n.net", None, "no url", "http://notorg/x"]
