@@ -1,8 +1,9 @@
 """Main text of web pages by removal of site templates.
 
 Menus, footers and notices come from a site's templates, so their markup repeats from page
-to page. Every element's subtree is hashed; Spark counts the hashes per host, and subtrees
-found on most pages of a host are cut from its pages. Copies of a page, as under URLs with
+to page. Every element's subtree is hashed; Spark counts the hashes per host and per section,
+the first part of a path, as sections and languages have menus of their own. Subtrees found on
+most pages of a host or section are cut from its pages. Copies of a page, as under URLs with
 tracking parameters, count once, since they repeat the article too. Elements whose tag or class says that
 they are no part of an article go too, which also covers hosts with few pages.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from spotlight.llm.tables import read_corpus, saved, text_or_empty
 from spotlight.llm.urls import host_and_path
 
-#: A subtree is a template if it is on over this share of its host's pages and on this many.
+#: A subtree is a template if it is on over this share of a host's or section's pages and on this many.
 SHARE, PAGES = 0.5, 5
 
 #: Elements without content, without readable text, and with text beside the article.
@@ -200,36 +201,46 @@ def article_text(root: Element, templates: set[int]) -> str:
 
 
 def site_templates(pages: DataFrame, share: float = SHARE, least: int = PAGES) -> DataFrame:
-    """For each host with templates, the hashes of its recurring subtrees: host, templates.
+    """The hashes of recurring subtrees for each section with any: host, section, templates.
 
-    ``pages`` has host and html. A host has at most 1 / ``share`` times as many templates as
-    a page has elements, whatever its number of pages.
+    ``pages`` has host, section and html. A section also has its host's templates. Either has
+    at most 1 / ``share`` times as many as a page has elements, whatever its number of pages.
     """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for html in batch.column(1):
+            for html in batch.column(2):
                 root = parse(html.as_py())
                 below = subtree_hashes(root)
                 found.append((below.get(id(root)), sorted(set(below.values()))))
             page, below = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(page, pa.int64()), pa.array(below, pa.list_(pa.int64()))],
-                names=["host", "page", "hashes"],
+                [batch.column(0), batch.column(1), pa.array(page, pa.int64()), pa.array(below, pa.list_(pa.int64()))],
+                names=["host", "section", "page", "hashes"],
             )
 
-    # The null beside the hashes counts the host's pages.
+    # The null beside the hashes counts the pages; the empty section is the whole host.
     each = F.explode(F.array_append("hashes", F.lit(None).cast("long"))).alias("hash")
-    hashed = pages.select("host", "html").mapInArrow(hashes, "host string, page long, hashes array<long>")
-    distinct = hashed.groupBy("host", "page").agg(F.any_value("hashes").alias("hashes"))
+    hashed = pages.select("host", "section", "html").mapInArrow(
+        hashes, "host string, section string, page long, hashes array<long>"
+    )
+    distinct = hashed.groupBy("host", "page").agg(
+        F.any_value("hashes").alias("hashes"), F.collect_set("section").alias("sections")
+    )
+    section = F.explode(F.array_union(F.array(F.lit("")), "sections")).alias("section")
     counts = saved(
-        distinct.select("host", each).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least),
+        distinct.select("host", section, "hashes").select("host", "section", each).groupBy("host", "section", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least),
         "subtree-counts",
     )
-    sizes = counts.where("hash is null").select("host", F.col("n").alias("pages"))
-    common = counts.where("hash is not null").join(sizes, "host").where(F.col("n") > share * F.col("pages"))
-    return saved(common.groupBy("host").agg(F.collect_list("hash").alias("templates")), "site-templates")
+    sizes = counts.where("hash is null").select("host", "section", F.col("n").alias("pages"))
+    common = counts.where("hash is not null").join(sizes, ["host", "section"]).where(F.col("n") > share * F.col("pages"))
+    own = saved(common.groupBy("host", "section").agg(F.collect_list("hash").alias("templates")), "site-templates")
+    whole = own.where("section = ''").select("host", F.col("templates").alias("whole"))
+    none = F.array().cast("array<long>")
+    both = F.array_union(F.coalesce("whole", none), F.coalesce("templates", none))
+    sections = pages.select("host", "section").distinct().join(whole, "host", "left").join(own, ["host", "section"], "left")
+    return saved(sections.select("host", "section", both.alias("templates")).where("size(templates) > 0"), "section-templates")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -249,11 +260,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns)
 
     html = text_or_empty("html")
-    rows = pages.withColumns({"_host": host_and_path("url")[0], "_html": html}).drop("html", "text", "n_chars")
-    templates = site_templates(rows.select(F.col("_host").alias("host"), F.col("_html").alias("html")))
-    marked = rows.join(
-        templates.select(F.col("host").alias("_host"), F.col("templates").alias("_templates")), "_host", "left"
-    ).drop("_host")
+    host, path = host_and_path("url")
+    section = F.regexp_extract(path, "^/+([^/]+)/", 1)
+    rows = pages.withColumns({"_host": host, "_section": section, "_html": html}).drop("html", "text", "n_chars")
+    templates = site_templates(rows.selectExpr("_host as host", "_section as section", "_html as html"))
+    templates = templates.selectExpr("host as _host", "section as _section", "templates as _templates")
+    marked = rows.join(templates, ["_host", "_section"], "left").drop("_host", "_section")
     kept = [f for f in marked.schema.fields if f.name not in ("_html", "_templates")]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "text string", "n_chars long"])
     return marked.mapInArrow(extract, schema)

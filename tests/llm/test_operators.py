@@ -219,6 +219,14 @@ def test_layout_classes_keep_the_article():
     assert [html_text.article_text(html_text.parse(page), set()) for page in pages] == ["A long story of many words."] * 4
 
 
+def test_templates_of_a_section_are_cut(spark):
+    page = "<body><div>All</div><div>Menu {}</div><p>story {}</p></body>"
+    pages = [(f"http://h.org/{part}/{k}", page.format(part, f"{part} {k}")) for part in ("de", "en", "fr") for k in range(6)]
+    pages.append(("http://h.org/new/1", page.format("new", "new 1")))
+    want = [f"story {part} {k}" for part in ("de", "en", "fr") for k in range(6)]
+    assert page_texts(spark, pages) == [*want, "Menu new\nstory new 1"]
+
+
 def test_url_verdicts(spark):
     listed = {"http://A.Example.org/es/1": "example.org/es/", "https://x.com/de/": "com/de/", "http://b.org/x?a": "org/", "http://example.org/en/12": "example.org/en/1"}
     other = ["http://n.net/es/4", "http://n.net", None, "no url", "http://notorg/x"]
