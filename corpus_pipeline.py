@@ -15,7 +15,7 @@ from spotlight.llm.mixing import mix_sources
 from spotlight.llm.near import near_duplicates
 from spotlight.llm.packing import document_pieces, pack
 from spotlight.llm.rules import apply_rules
-from spotlight.llm.tables import keep_documents, read_corpus, saved
+from spotlight.llm.tables import keep_one_each, read_corpus, saved
 from spotlight.llm.tokens import tokenizer_path
 
 
@@ -35,12 +35,12 @@ def pass_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest doc_id of each group of equal texts."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    return keep_one_each(docs, lambda rows: exact_duplicates(rows).withColumnRenamed("keep_id", "group"), largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of near duplicates."""
-    return keep_documents(docs, near_duplicates(docs).where("doc_id = class_id"))
+    return keep_one_each(docs, lambda rows: near_duplicates(rows).withColumnRenamed("class_id", "group"), largest=False)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

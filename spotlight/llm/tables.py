@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,10 +51,17 @@ def held_out(doc_id: str | Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(col.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each doc_id in ``ids``, with the columns of ``docs``."""
-    from pyspark.sql import Window
+def keep_one_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame], largest: bool) -> DataFrame:
+    """The row of ``docs`` with the largest or smallest doc_id of each group, as it is.
 
-    first = Window.partitionBy("doc_id").orderBy(F.length("text").desc())
-    kept = docs.join(ids.select("doc_id"), "doc_id", "left_semi").withColumn("_copy", F.row_number().over(first))
-    return kept.where("_copy = 1").select(*[docs[c] for c in docs.columns])
+    ``group`` gets doc_id and text and adds ``group`` to each doc_id. The ids that it gets are
+    row numbers, so rows with a null or repeated doc_id stay apart. A null doc_id comes last.
+    """
+    number = F.monotonically_increasing_id().alias("number")
+    rows = saved(docs.select(F.struct("*").alias("row"), number), "numbered-rows")
+    groups = group(rows.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number"), "group")
+    ids = rows.select("number", "row.doc_id")
+    rank = F.struct(F.col("doc_id").isNotNull() if largest else F.col("doc_id").isNull(), "doc_id", "number")
+    best = (F.max if largest else F.min)(rank).getField("number")
+    kept = groups.join(ids, "number").groupBy("group").agg(best.alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")

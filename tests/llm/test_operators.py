@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from spotlight.llm import exact, html_text, language_model, mixing, near, packing, planes, quality, rules, urls
 from spotlight.llm.tables import saved
 from spotlight.llm.tokens import WordIds, tokenizer_path
@@ -141,6 +142,16 @@ def test_near_duplicates_equal_brute_force(spark, docs, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_dedup_keeps_rows_without_an_id_of_their_own(spark):
+    a, b, c, d, e = (prose(20 + k, 200) for k in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (8, c), (None, c), (9, e), (10, e + " more"), (None, e + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.drop_copies(spark, docs, "")
+    assert set(map(tuple, once.collect())) == {*rows} - {(7, c), (None, c)} and once.count() == 7
+    kept = corpus_pipeline.drop_near_copies(spark, once, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (7, d), (8, c), (9, e)], key=str)
+
+
 def test_language_model_base_and_distribution(docs, empty):
     training = docs.where("doc_id < 10")
     count = Counter()
