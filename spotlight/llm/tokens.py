@@ -32,7 +32,6 @@ class WordIds(dict):
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._remembered, self._before = remembered, {}
         self._marks = {mark: self.whole(mark) for mark in ".,"}
 
