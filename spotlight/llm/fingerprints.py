@@ -28,7 +28,7 @@ WINDOW, RUN, WINS = 16, 64, 8
 BITS, CAPACITY, HASHES = 2048, 160, 5
 
 #: Bytes of a long text, and of several texts, that are handled at a time.
-STEP, TOGETHER = 1 << 20, 1 << 21
+STEP, TOGETHER = 1 << 18, 1 << 18
 
 #: n * log2(n) for n equal bytes of a window in whole numbers, so sums are exact, and the
 #: number of classes that the sums fall into.
