@@ -34,6 +34,10 @@ PLACES, LOOSE = 64, 0.55
 #: would put every document that quotes a common passage into one bucket.
 BUCKET, START, DEPTH, TASK_ROWS = 256, 2, 4, 50_000
 
+#: Sets of a crowded bucket that meet all others, and the share of equal places from which a set
+#: is so close to one of them that whatever is similar to the set is alike to that one too.
+PIVOTS, CLOSE = 16, 0.85
+
 _rng = np.random.default_rng(11)
 _FLIPS = _rng.integers(0, 1 << 63, PLACES, dtype=np.uint64)
 _FACTORS = _rng.integers(0, 1 << 62, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,13 +112,16 @@ def runs_for(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(apart))
 
 
-def chosen_paths(sets: DataFrame, runs: int) -> list[DataFrame]:
-    """Buckets of two sets or more, as rows of path and id, that are ready to be compared."""
+def chosen_paths(sets: DataFrame, runs: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """Buckets of two sets or more, as rows of path and id, that are ready to be compared.
+
+    The second part has path, id and size of those that are still large at the end.
+    """
     paths = F.transform(F.sequence(F.lit(1), F.lit(runs)), lambda run: F.xxhash64(run))
     for _ in range(START):
         paths = F.flatten(F.transform(paths, lambda p: split(p, F.col("places"))))
     rows = sets.select("id", F.explode(paths).alias("path"))
-    ready = []
+    ready, crowded = [], None
     for depth in range(START, DEPTH + 1):
         sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         shared = saved(rows.join(sizes, "path"), "paths")
@@ -123,10 +130,29 @@ def chosen_paths(sets: DataFrame, runs: int) -> list[DataFrame]:
         if large.isEmpty():
             break
         if depth == DEPTH:
-            ready.append(in_blocks(large, F.col("path")).select(F.xxhash64("path", "i", "j").alias("path"), "id"))
+            crowded = large
         else:
             rows = large.join(sets, "id").select("id", F.explode(split(F.col("path"), F.col("places"))).alias("path"))
-    return ready
+    return ready, crowded
+
+
+def similar_in_crowds(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """Edges as ``similar_in_buckets`` has them, for buckets of many sets: path, id and size.
+
+    A few pivots of each bucket are copied to all its blocks, and each block is compared within
+    itself. A set close to a pivot is done: whatever is similar to it is alike to that pivot.
+    Only sets that are close to none meet each other block by block.
+    """
+    blocks, place = F.ceil(F.col("size") / BUCKET), F.xxhash64("id", "path")
+    is_pivot = F.pmod(place, F.col("size")) < PIVOTS
+    every = F.sequence(F.lit(0), (blocks - 1).cast("int"))
+    own = F.array(F.pmod(F.xxhash64("path", "id"), blocks).cast("int"))
+    dealt = crowded.select("path", "id", is_pivot.alias("pivot"), F.explode(F.when(is_pivot, every).otherwise(own)).alias("block"))
+    met = saved(compare_signatures(dealt, sets), "crowds")
+    far = met.where("b is null").select("path", F.col("a").alias("id"))
+    sizes = far.groupBy("path").agg(F.count(F.lit(1)).alias("size"))
+    rest = in_blocks(far.join(sizes, "path"), F.col("path")).select(F.xxhash64("path", "i", "j").alias("path"), "id")
+    return met.where("b is not null").select("a", "b").unionByName(similar_in_buckets(rest, sets)).distinct()
 
 
 def in_blocks(rows: DataFrame, group: Column) -> DataFrame:
@@ -156,26 +182,42 @@ def smallest_linked(linked: np.ndarray) -> np.ndarray:
 
 def similar_in_buckets(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """Edges (a, b) that connect the sets of each bucket whose signatures are alike."""
+    whole = buckets.select("path", "id", F.lit(False).alias("pivot"), F.lit(-1).alias("block"))
+    return compare_signatures(whole, sets).select("a", "b").distinct()
+
+
+def compare_signatures(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Edges (path, a, b) that connect alike sets of each path and block.
+
+    A set of a block that is close to none of its pivots also comes as ``a`` without ``b``;
+    blocks below zero have no pivots.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
-        path, ids = table["path"].to_numpy(), table["id"].to_numpy()
+        path, block, ids = (table[c].to_numpy() for c in ("path", "block", "id"))
+        pivot = table["pivot"].to_numpy()
         places = table["places"].combine_chunks().flatten().to_numpy().reshape(-1, PLACES)
-        order = np.lexsort((ids, path))
-        path, ids, places = path[order], ids[order], places[order]
-        starts = np.flatnonzero(np.concatenate([[True], path[1:] != path[:-1]]))
-        heads, tails = [], []
+        order = np.lexsort((ids, block, path))
+        path, block, ids, pivot, places = path[order], block[order], ids[order], pivot[order], places[order]
+        starts = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (block[1:] != block[:-1])]))
+        heads, tails, alone = [], [], []
         for a, b in zip(starts, [*starts[1:], len(path)]):
             members = places[a:b]
-            alike = np.stack([(members == row).sum(axis=1) for row in members]) >= LOOSE * PLACES
-            root = smallest_linked(alike)
+            equal = np.stack([(members == row).sum(axis=1) for row in members])
+            root = smallest_linked(equal >= LOOSE * PLACES)
             far = np.flatnonzero(root != np.arange(b - a))
-            heads.append(ids[a + root[far]])
-            tails.append(ids[a + far])
-        return pa.table({"a": np.concatenate(heads), "b": np.concatenate(tails)})
+            heads.append(a + root[far])
+            tails.append(a + far)
+            if block[a] >= 0:
+                alone.append(a + np.flatnonzero(equal[:, pivot[a:b]].max(axis=1, initial=0) < CLOSE * PLACES))
+        heads, tails, alone = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in (heads, tails, alone))
+        first = np.concatenate([heads, alone])
+        others = pa.concat_arrays([pa.array(ids[tails]), pa.nulls(len(alone), pa.int64())])
+        return pa.table({"path": path[first], "a": ids[first], "b": others})
 
     tasks = max(1, math.ceil(buckets.count() / TASK_ROWS))
-    rows = buckets.join(sets, "id").withColumn("task", F.pmod(F.xxhash64("path"), F.lit(tasks)))
-    return rows.groupBy("task").applyInArrow(compare, "a long, b long").distinct()
+    rows = buckets.join(sets, "id").withColumn("task", F.pmod(F.xxhash64("path", "block"), F.lit(tasks)))
+    return rows.groupBy("task").applyInArrow(compare, "path long, a long, b long")
 
 
 def compare_in_full(groups: DataFrame, docs: DataFrame) -> DataFrame:
@@ -239,7 +281,10 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
         "word-sets",
     )
     places = sets.select("id", "places")
-    alike = [similar_in_buckets(buckets, places) for buckets in chosen_paths(places, runs_for(recall))]
+    ready, crowded = chosen_paths(places, runs_for(recall))
+    alike = [similar_in_buckets(buckets, places) for buckets in ready]
+    if crowded is not None:
+        alike.append(similar_in_crowds(crowded, places))
     edges = alike[0]
     for more in alike[1:]:
         edges = edges.unionByName(more)
