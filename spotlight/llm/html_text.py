@@ -56,19 +56,28 @@ MARKED = re.compile(
     re.IGNORECASE,
 )
 
+#: Those of them that mark adverts and readers' comments, which may be longer than the article. A
+#: class such as "comments-open" tells about the page instead.
+REMARKS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|comments?|disqus|replies|respond|sponsor(?:ed)?)"
+    r"(?!-(?:open|closed|enabled|disabled|on|off)\b)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+
 SPACE = re.compile(r"\s+")
 
 
 class Element:
     """An element with its children: elements and strings.
 
-    ``marked`` elements are no part of an article unless they are around it.
+    ``marked`` elements are no part of an article unless they are around it, nor are
+    ``remarks``: adverts and comments.
     """
 
-    __slots__ = ("tag", "children", "marked", "hidden")
+    __slots__ = ("tag", "children", "marked", "remark", "hidden")
 
-    def __init__(self, tag: str, marked: bool = False, hidden: bool = False):
-        self.tag, self.marked, self.hidden, self.children = tag, marked, hidden, []
+    def __init__(self, tag: str, marked: bool = False, remark: bool = False, hidden: bool = False):
+        self.tag, self.marked, self.remark, self.hidden, self.children = tag, marked, remark, hidden, []
 
 
 class TreeBuilder(HTMLParser):
@@ -88,7 +97,8 @@ class TreeBuilder(HTMLParser):
                 break
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" for name, _ in attrs)
-        element = Element(tag, tag == "form" or bool(named and MARKED.search(named)), hidden)
+        marked = bool(named and MARKED.search(named))
+        element = Element(tag, tag == "form" or marked, marked and bool(REMARKS.search(named)), hidden)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -105,10 +115,16 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.open[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """``<![`` starts no section in HTML, whatever follows; it is a comment up to ``>``."""
+        return self.parse_bogus_comment(i)
+
 
 def parse(html: str) -> Element:
     builder = TreeBuilder()
     builder.feed(html)
+    if builder.rawdata.startswith("<!"):
+        builder.rawdata = ""  # an open comment goes on to the end
     builder.close()
     return builder.root
 
@@ -155,16 +171,30 @@ def text_sizes(root: Element, links: bool = False) -> dict[int, int]:
     return sizes if sizes[id(root)] or links else text_sizes(root, True)
 
 
+def has_article(element: Element) -> bool:
+    """Whether an article or its heading is inside, other than a comment marked up as one."""
+    todo = [element]
+    while todo:
+        for child in todo.pop().children:
+            if isinstance(child, Element) and not child.remark:
+                if child.tag in ("article", "main", "h1"):
+                    return True
+                todo.append(child)
+    return False
+
+
 def article_text(root: Element, templates: set[int]) -> str:
     """The blocks of text left without templates and marked elements, one per line.
 
     A marked element that holds most of the page's text is a layout around the article, and
-    only what is marked inside it goes. A recurring element inside a line, such as a word in bold, is part of its sentence.
+    only what is marked inside it goes; adverts and comments stay only around an article. A recurring element inside a line, such as a word in bold, is part of its sentence.
     """
     hashes = subtree_hashes(root) if templates else {}
     blocks, line, sizes = [], [], {}
 
     def is_layout(element: Element) -> bool:
+        if element.remark:
+            return element.tag in ("html", "body", "main") or has_article(element)
         if element.tag in LAYOUT:
             return True
         if not sizes:

@@ -70,8 +70,9 @@ class PlaneWriter:
         self.index: list[list[int]] = []
         sink.write(MAGIC)
 
-    def add(self, doc_id: int, ids: bytes) -> None:
-        self.documents.append((doc_id, len(ids) // 4))
+    def add(self, doc_id: int | None, ids: bytes) -> None:
+        # A document without an id has the complement of its size.
+        self.documents.append((0, ~(len(ids) // 4)) if doc_id is None else (doc_id, len(ids) // 4))
         self.open.append(ids)
         self.waiting += len(ids) // 4
         if self.waiting >= self.chunk:
@@ -110,7 +111,8 @@ class PlaneReader:
         self.source, self.decompress = source, zstandard.ZstdDecompressor().decompress
         source.seek(source.size() - 48)
         at, size, index_at, chunks, planes, self.n_ids = np.frombuffer(source.read(48), "<i8").tolist()
-        self.documents = np.frombuffer(self.decompress(self._bytes(at, size)), "<i8").reshape(-1, 2)
+        self.doc_ids, sizes = np.frombuffer(self.decompress(self._bytes(at, size)), "<i8").reshape(-1, 2).T
+        self.nameless, self.sizes = sizes < 0, np.where(sizes < 0, ~sizes, sizes)
         self.index = np.frombuffer(self._bytes(index_at, chunks * (planes + 2) * 8), "<i8").reshape(chunks, planes + 2)
         self.ends = np.cumsum(self.index[:, 0])
 
@@ -138,7 +140,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end: int = END, plan
 
     Returns one row per file. Each task writes one file under a name of its own and renames
     it when complete, so a repeated task leaves no half file. A null text is empty and has
-    the end id alone; rows that repeat a doc_id follow each other.
+    the end id alone; rows that repeat a doc_id follow each other, those without one come first.
     """
     tail = end.to_bytes(4, "little")
 
@@ -180,10 +182,12 @@ def read_checksums(files: DataFrame) -> DataFrame:
                 with store.open_input_file(name) as source:
                     reader = PlaneReader(source)
                     sums = checksums(reader)
-                    sizes = reader.documents[:, 1]
-                    starts = base + np.cumsum(sizes) - sizes
+                    starts = base + np.cumsum(reader.sizes) - reader.sizes
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(reader.documents[:, 0]), pa.array(starts), pa.array(sizes), pa.array(sums, pa.int64())],
+                        [
+                            pa.array(reader.doc_ids, mask=reader.nameless), pa.array(starts),
+                            pa.array(reader.sizes), pa.array(sums, pa.int64()),
+                        ],
                         names=["doc_id", "start", "n_tokens", "ids_crc32"],
                     )
 
@@ -194,7 +198,7 @@ def read_checksums(files: DataFrame) -> DataFrame:
 def checksums(reader: PlaneReader) -> list[int]:
     """The crc32 of each document's ids, which may lie across chunks."""
     sums, k, ids = [], 0, memoryview(b"")
-    for size in (4 * reader.documents[:, 1]).tolist():
+    for size in (4 * reader.sizes).tolist():
         total = 0
         while size:
             if not len(ids):

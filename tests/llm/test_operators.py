@@ -5,10 +5,13 @@ import os
 from collections import Counter, defaultdict
 from hashlib import sha256
 from math import isclose, log10
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spotlight.llm import exact, html_text, language_model, mixing, near, packing, planes, quality, rules, urls
@@ -82,10 +85,12 @@ def test_mix_meets_targets(spark, docs, empty):
 
 
 def test_words_encode_like_whole_texts():
-    odd = ["<|endoftext|> a", "it's I'll  x", "Ünï ß. ", "a 　 b", "½ x²,", "...  ,", "a\nb\n c\td", "", " ", " a b"]
+    odd = ["<|endoftext|> a", "a <|endoftext|>", "b<|endoftext|>. <|endoftext|>,", "it's I'll  x", "Ünï ß. ", "a 　 b", "½ x²,", "...  ,", "a\nb\n c\td", "", " ", " a b"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        ids = WordIds(tokenizer_path(name), remembered=5)
-        assert [ids.text(t) for t in [*odd, prose(5, 60)]] == [ids.whole(t) for t in [*odd, prose(5, 60)]]
+        ids, whole = WordIds(tokenizer_path(name), remembered=5), Tokenizer.from_file(tokenizer_path(name))
+        for text in [*odd, prose(5, 60)]:
+            want = whole.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids.text(text), np.uint32).tolist() == want, text
 
 
 def test_packing_is_gapless_and_tight(docs, empty):
@@ -113,16 +118,23 @@ def test_planes_round_trip(count):
 
 def test_id_files_hold_every_document(docs, empty, tmp_path):
     path = tokenizer_path("word_bpe_49k.json")
+    nameless = docs.where("doc_id = 3").limit(1).withColumn("doc_id", F.lit(None).cast("long"))
+    docs = docs.unionByName(nameless)
     got = planes.read_checksums(planes.write_ids(docs, f"file://{tmp_path}/ids", path)).orderBy("start").collect()
-    encoder, start = WordIds(path), 0
-    for row, want in zip(got, sorted(docs.collect(), key=lambda r: r.doc_id), strict=True):
-        size = len(encoder.whole(want.text or "")) // 4 + 1
+    encoder, start = Tokenizer.from_file(path), 0
+    for row, want in zip(got, sorted(docs.collect(), key=lambda r: -1 if r.doc_id is None else r.doc_id), strict=True):
+        ids = [*encoder.encode(want.text or "", add_special_tokens=False).ids, planes.END]
+        size = len(ids)
         assert (row.doc_id, row.start, row.n_tokens) == (want.doc_id, start, size)
+        assert row.ids_crc32 == crc32(np.array(ids, "<u4").tobytes())
         start += size
     assert planes.read_checksums(planes.write_ids(empty, f"file://{tmp_path}/none", path)).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark, docs, empty):
+@pytest.mark.parametrize("bucket, pivots", [(near.BUCKET, near.PIVOTS), (6, 2)])
+def test_near_duplicates_equal_brute_force(spark, docs, empty, monkeypatch, bucket, pivots):
+    monkeypatch.setattr(near, "BUCKET", bucket)
+    monkeypatch.setattr(near, "PIVOTS", pivots)
     base = prose(9, 200).split()
     edited = [" ".join([*base[:k], "edit", *base[k + 1 :]]) for k in range(0, 200, 8)]
     rows = [(100 + i, t) for i, t in enumerate([*edited, edited[0], "a b", "a b c", prose(10, 150)])]
@@ -230,6 +242,23 @@ def test_layout_classes_keep_the_article():
     assert [html_text.article_text(html_text.parse(page), set()) for page in pages] == ["A long story of many words."] * 4
 
 
+def test_broken_markup_and_long_comments():
+    comments = "<li><article class='comment-body'>I agree with every word of this.</article>" * 9
+    pages = {
+        "<p>a<![foo bar]>b<p>c<![": "ab\nc",
+        "<p>one<!-- never closed <p>two": "one",
+        "<p>one<!doctype html": "one",
+        "<p>a<![if IE]>b<![endif]>c": "abc",
+        f"<article><p>Short news.</p></article><section id='comments'><ol>{comments}</ol></section>": "Short news.",
+        f"<div><p>Short news.</p><div class='comments'><ol>{comments}</ol></div></div>": "Short news.",
+        "<div class='post comments-closed'><p>Long news of today.</p></div><p>x": "Long news of today.\nx",
+        f"<div class='ads'><article><p>Inside.</p></article></div><div class='ad'>{'Buy now. ' * 30}</div>": "Inside.",
+    }
+    for page, want in pages.items():
+        found = html_text.article_text(html_text.parse(page), set())
+        assert found == want, page
+
+
 def test_templates_of_a_section_are_cut(spark):
     page = "<body><div>All</div><div>Menu {}</div><p>story {}</p></body>"
     pages = [(f"http://h.org/{part}/{k}", page.format(part, f"{part} {k}")) for part in ("de", "en", "fr") for k in range(6)]
