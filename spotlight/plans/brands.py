@@ -9,6 +9,9 @@ aggregation, and resolves keys with exact joins first and the exact fuzzy search
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -173,9 +176,11 @@ def without_placeholders(f: DataFrame, cols=("source_brand", "curated_advertiser
 COLLAPSE_COLUMNS = list(OBS_COLUMNS) + ["advertiser_used"]
 
 
-def collapse_partials(f: DataFrame) -> DataFrame:
+def collapse_partials(f: DataFrame, *parts: Column) -> DataFrame:
     """Mergeable per-key partials of the collapse: (brand_key, n, first-value parts).
 
+    With ``parts``, named columns, each of their values has partials of its own.
+
     Two-level aggregation: first by the raw spelling (map-side combined, so a hot brand
     never lands whole in a task), then the key is computed once per spelling and the
     partial first values are merged per key. Partials of disjoint row sets merge with
@@ -187,17 +192,17 @@ def collapse_partials(f: DataFrame) -> DataFrame:
     ).otherwise(F.col("source_advertiser"))
     per_spelling = (
         f.withColumn("advertiser_used", advertiser_used)
-        .groupBy(F.col("source_brand").alias("_spelling"))
+        .groupBy(F.col("source_brand").alias("_spelling"), *parts)
         .agg(F.count(F.lit(1)).alias("n"), *first_value_parts(COLLAPSE_COLUMNS, order))
         .withColumn("brand_key", T.company_name_key(T.strip_ws(F.col("_spelling"))))
         .drop("_spelling")
         .where(F.col("brand_key") != "")
     )
-    return collapse_merge(per_spelling)
+    return collapse_merge(per_spelling, [c for c in per_spelling.columns if c not in ("brand_key", "n", *COLLAPSE_COLUMNS)])
 
 
-def collapse_merge(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("brand_key").agg(
+def collapse_merge(partials: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+    return partials.groupBy("brand_key", *parts).agg(
         F.sum("n").cast("bigint").alias("n"), *merge_first_value_parts(COLLAPSE_COLUMNS)
     )
 
@@ -330,6 +335,39 @@ def brand_match_cascade(spark: SparkSession, base_dir: str, threshold: float = F
     return match_cascade(collapsed, master_indexes(spark, base_dir), threshold)
 
 
+def mapping_drift(f: DataFrame, indexes: DataFrame, cutoff: dt.datetime, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+    """Brand keys whose advertiser differs between the rows loaded before ``cutoff`` and all rows.
+
+    One scan gives the partial aggregates of both parts, which merge into the later state. A key
+    can only resolve otherwise if its advertiser key changed, so just those are matched, once
+    for each state.
+    """
+    early = F.coalesce(F.col("loaded_at") < F.lit(cutoff), F.lit(False))
+    partials = cut_lineage(collapse_partials(without_placeholders(f), early.alias("early")))
+    before, after = collapse_finish(partials.where("early")), collapse_finish(collapse_merge(partials))
+    advertiser = T.company_name_key(F.col("advertiser_used"))
+    keys = lambda state, name: state.select("brand_key", advertiser.alias(name))
+    moved = cut_lineage(
+        keys(before, "a").join(keys(after, "b"), "brand_key").where(~F.col("a").eqNullSafe(F.col("b"))).select("brand_key")
+    )
+    sides = []
+    for state, name in ((before, "before"), (after, "after")):
+        matched = match_cascade(state.join(moved, "brand_key", "left_semi"), indexes, threshold)
+        sides.append(matched.select("brand_key", *(F.col(c).alias(f"{new}_{name}") for c, new in (("advertiser", "advertiser"), ("match_scope", "scope"), ("n", "n")))))
+    old, new = F.col("advertiser_before"), F.col("advertiser_after")
+    change = F.when(old.isNull(), "gained").when(new.isNull(), "lost").otherwise("switched")
+    return sides[0].join(sides[1], "brand_key").where(~old.eqNullSafe(new)).select(
+        "brand_key", change.alias("change"), "advertiser_before", "advertiser_after", "scope_before", "scope_after", "n_before", "n_after"
+    )
+
+
+def brand_mapping_drift(
+    spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Brands whose advertiser changed since ``cutoff``, through late or corrected rows."""
+    return mapping_drift(feed(spark, base_dir), master_indexes(spark, base_dir), cutoff)
+
+
 def excluded_placeholder_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows the cascade leaves out: a placeholder in the brand or the curated advertiser."""
     f = feed(spark, base_dir)
