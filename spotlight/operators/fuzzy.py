@@ -1,23 +1,20 @@
 """Exact fuzzy search without cross joins: best match per key, and all pairs above a threshold.
 
-The choice side (a dictionary of distinct keys) is cut into chunks of at most
-``max_chunk_keys`` keys; the chunk count comes from a checked count of the dictionary,
-so every chunk has a proven size bound. Each chunk is broadcast and the probe side is
-streamed past it with ``mapInPandas``: per probe key, vectorised upper bounds on the
-score (character-multiset overlap for the Indel ratio; shared-token weight for the
-token-set ratio) rank the chunk, and exact scores are computed in bound order only
-until no remaining key can beat (or tie) the best found, or reach the threshold.
-Partial results of all chunks are reduced with one ``min_by`` aggregation.
-
-No probe-choice pair is ever materialised as a row, nothing is sampled or capped, and
-the result equals scoring every pair.
+Probe keys and choices (a dictionary of distinct keys) are dealt into blocks of a bounded size,
+and every probe block meets every choice block in a task of its own, through a shuffle. There,
+vectorised upper bounds on the score (character-multiset overlap for the Indel ratio;
+shared-token weight for the token-set ratio) rank the choices, and exact scores are computed in
+bound order only until no remaining key can beat (or tie) the best found, or reach the threshold.
+Partial results of all blocks are reduced with one ``min_by`` aggregation.
+
+No probe-choice pair is ever materialised as a row, nothing is sampled or capped, nothing passes
+through the driver but counts, and the result equals scoring every pair.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,10 +25,10 @@ from pyspark.sql import types as T
 from spotlight.functions.similarity import lcs_length, ratio, token_set_ratio_tokens, tokens
 from spotlight.session import cut_lineage
 
-DEFAULT_MAX_CHUNK_KEYS = 200_000
-DEFAULT_MAX_CHUNK_CHARS = 20_000_000
-
-_INDEX_CACHE: dict[str, object] = {}
+#: Choices of a block and their characters, and probe keys that meet a block in one task.
+DEFAULT_MAX_CHUNK_KEYS = 20_000
+DEFAULT_MAX_CHUNK_CHARS = 2_000_000
+PROBE_BLOCK = 500
 
 
 class _ChoiceIndex:
@@ -137,16 +134,6 @@ class _ChoiceIndex:
         return ratio(form, self.text[j])
 
 
-def _get_index(token: str, bc, scorer: str) -> _ChoiceIndex:
-    idx = _INDEX_CACHE.get(token)
-    if idx is None:
-        keys, ties = bc.value
-        idx = _ChoiceIndex(keys, ties, scorer)
-        _INDEX_CACHE.clear()
-        _INDEX_CACHE[token] = idx
-    return idx
-
-
 def _best_for(idx: _ChoiceIndex, probe: str, threshold: float | None):
     """(best index, score) for one probe; index None when nothing scores above 0 or the threshold."""
     bound, form = idx.bounds(probe, threshold)
@@ -190,39 +177,31 @@ def _dictionary(choices: DataFrame, key_col: str, tie_col: str | None) -> DataFr
     )
 
 
-def _chunks(spark, dictionary: DataFrame, max_chunk_keys: int, max_chunk_chars: int):
-    """(number of chunks, rows of the only chunk or None).
+def _meet(
+    keys: DataFrame, dictionary: DataFrame, search: Callable[[list[str], _ChoiceIndex], Iterator[tuple]], scorer: str,
+    schema: T.StructType, max_chunk_keys: int, max_chunk_chars: int,
+) -> DataFrame:
+    """Rows that ``search`` finds for each block of ``keys`` in each block of the ``dictionary``.
 
-    A bounded collect (at most ``max_chunk_keys + 1`` rows) decides the common case of a
-    dictionary that fits one broadcast, and its rows are that broadcast. A larger
-    dictionary is counted and cut by key hash into twice as many chunks as the limits
-    need, so each hashed chunk stays well inside them.
+    The shuffles name their number of partitions: the rows are few for the work they make, so
+    adaptive execution would put many blocks into one task.
     """
-    head = dictionary.limit(max_chunk_keys + 1).collect()
-    if len(head) <= max_chunk_keys and sum(len(r._key) for r in head) <= max_chunk_chars:
-        return 1, head
-    stats = dictionary.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("_key")).alias("chars")).first()
-    n, chars = int(stats.n or 0), int(stats.chars or 0)
-    return max(2, math.ceil(2 * n / max_chunk_keys), math.ceil(2 * chars / max_chunk_chars)), None
-
-
-def _broadcast_chunk(spark, dictionary: DataFrame, n_chunks: int, chunk: int, rows=None):
-    if rows is None:
-        part = dictionary
-        if n_chunks > 1:
-            part = dictionary.where(F.pmod(F.xxhash64("_key"), F.lit(n_chunks)) == chunk)
-        rows = part.collect()
-    return spark.sparkContext.broadcast(([r._key for r in rows], [r._tie for r in rows]))
+    n, chars = dictionary.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("_key")), F.lit(0))).first()
+    blocks = max(1, math.ceil(n / max_chunk_keys), math.ceil(chars / max_chunk_chars))
+    probes = max(1, math.ceil(keys.count() / PROBE_BLOCK))
+    own = lambda column, count: F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    tasks = 2 * blocks * probes
+    left = keys.select("key", own("key", probes).alias("_p")).withColumn("_c", every(blocks)).repartition(tasks, "_p", "_c")
+    right = dictionary.withColumn("_c", own("_key", blocks)).withColumn("_p", every(probes)).repartition(tasks, "_p", "_c")
 
+    def run(probes: pd.DataFrame, choices: pd.DataFrame) -> pd.DataFrame:
+        index = _ChoiceIndex(choices["_key"].tolist(), choices["_tie"].tolist(), scorer)
+        found = list(search(probes["key"].tolist(), index))
+        columns = zip(*found) if found else [()] * len(schema)
+        return pd.DataFrame({f.name: pd.Series(c, dtype="float64" if f.name == "score" else object) for f, c in zip(schema, columns)})
 
-def _spread(keys: DataFrame) -> DataFrame:
-    """Hash-spread the probe keys over all cores: scoring is CPU-bound Python work, and a
-    small shuffle coalesced by adaptive execution would otherwise run it in one task.
-    Partitioning by a hash of the key (not the key itself) keeps this exchange apart from
-    the ``distinct`` before it, and adaptive execution keeps its explicit count."""
-    spark = keys.sparkSession
-    n = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return keys.repartition(n, F.xxhash64("key"))
+    return left.groupBy("_p", "_c").cogroup(right.groupBy("_p", "_c")).applyInPandas(run, schema)
 
 
 def best_matches(
@@ -244,48 +223,25 @@ def best_matches(
     only choices reaching it are considered; a key without one gets a null match and
     score 0. ``scorer`` is ``"ratio"`` (Indel) or ``"token_set"``.
     """
-    spark = probe.sparkSession
-    keys = _spread(probe.select(F.col(probe_col).alias("key")).where(F.col("key").isNotNull()).distinct())
+    keys = cut_lineage(probe.select(F.col(probe_col).alias("key")).where(F.col("key").isNotNull()).distinct())
     dictionary = _dictionary(choices, choice_col, tie_col)
-    n_chunks, only = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
-    if n_chunks > 1:
-        keys = cut_lineage(keys)
-    tie_type = dictionary.schema["_tie"].dataType
     schema = T.StructType(
         [
             T.StructField("key", T.StringType()),
             T.StructField("match", T.StringType()),
-            T.StructField("tie", tie_type),
+            T.StructField("tie", dictionary.schema["_tie"].dataType),
             T.StructField("score", T.DoubleType()),
         ]
     )
-    parts = []
-    for chunk in range(n_chunks):
-        bc = _broadcast_chunk(spark, dictionary, n_chunks, chunk, only)
-        token = uuid.uuid4().hex
-
-        def run(batches: Iterator[pd.DataFrame], bc=bc, token=token) -> Iterator[pd.DataFrame]:
-            idx = _get_index(token, bc, scorer)
-            for pdf in batches:
-                out_k, out_m, out_t, out_s = [], [], [], []
-                for k in pdf["key"]:
-                    j, s = _best_for(idx, k, threshold) if idx.keys else (None, 0.0)
-                    out_k.append(k)
-                    out_m.append(None if j is None else idx.keys[j])
-                    out_t.append(None if j is None else idx.ties[j])
-                    out_s.append(float(s))
-                if out_k:
-                    yield pd.DataFrame({"key": pd.Series(out_k, dtype=object), "match": pd.Series(out_m, dtype=object),
-                                        "tie": pd.Series(out_t, dtype=object), "score": pd.Series(out_s, dtype="float64")})
-
-        parts.append(keys.mapInPandas(run, schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if n_chunks == 1:
-        return out.select("key", "match", "score")
+
+    def search(probes: list[str], index: _ChoiceIndex) -> Iterator[tuple]:
+        for key in probes:
+            best, score = _best_for(index, key, threshold) if index.keys else (None, 0.0)
+            yield key, None if best is None else index.keys[best], None if best is None else index.ties[best], float(score)
+
+    found = _meet(keys, dictionary, search, scorer, schema, max_chunk_keys, max_chunk_chars)
     best = F.min_by(F.struct("match", "score"), F.struct(-F.col("score"), F.col("match").isNull(), F.col("tie")))
-    return out.groupBy("key").agg(best.alias("b")).select("key", "b.match", "b.score")
+    return found.groupBy("key").agg(best.alias("b")).select("key", "b.match", "b.score")
 
 
 def pairs_above(
@@ -301,36 +257,16 @@ def pairs_above(
     Output ``(a, b, score)``. Every pair is decided exactly; bounds only skip pairs that
     provably score below the threshold.
     """
-    spark = keys.sparkSession
-    distinct_keys = _spread(keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct())
-    dictionary = _dictionary(distinct_keys, "key", None)
-    n_chunks, only = _chunks(spark, dictionary, max_chunk_keys, max_chunk_chars)
-    if n_chunks > 1:
-        distinct_keys = cut_lineage(distinct_keys)
-    schema = "a string, b string, score double"
-    parts = []
-    for chunk in range(n_chunks):
-        bc = _broadcast_chunk(spark, dictionary, n_chunks, chunk, only)
-        token = uuid.uuid4().hex
-
-        def run(batches: Iterator[pd.DataFrame], bc=bc, token=token) -> Iterator[pd.DataFrame]:
-            idx = _get_index(token, bc, scorer)
-            for pdf in batches:
-                a, b, s = [], [], []
-                for k in pdf["key"]:
-                    for other, score in _pairs_for(idx, k, threshold):
-                        a.append(k)
-                        b.append(other)
-                        s.append(float(score))
-                if a:
-                    yield pd.DataFrame({"a": pd.Series(a, dtype=object), "b": pd.Series(b, dtype=object),
-                                        "score": pd.Series(s, dtype="float64")})
-
-        parts.append(distinct_keys.mapInPandas(run, schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    distinct_keys = cut_lineage(keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct())
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType()), T.StructField("score", T.DoubleType())])
+
+    def search(probes: list[str], index: _ChoiceIndex) -> Iterator[tuple]:
+        for key in probes:
+            for other, score in _pairs_for(index, key, threshold) if index.keys else ():
+                yield key, other, float(score)
+
+    dictionary = distinct_keys.select(F.col("key").alias("_key"), F.col("key").alias("_tie"))
+    return _meet(distinct_keys, dictionary, search, scorer, schema, max_chunk_keys, max_chunk_chars)
 
 
 __all__ = ["best_matches", "pairs_above", "lcs_length"]
