@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ class PartialLog:
         self.root = root
         self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+    def write(self, df: DataFrame, batch_id: int, by: Sequence[str] = ()) -> None:
+        """Write a batch's rows; ``by`` names columns whose values get folders of their own."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(*by).parquet(
             os.path.join(self.root, f"{BATCH_COL}={batch_id}")
         )
 

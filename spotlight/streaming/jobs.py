@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from spotlight.functions import text as Tx
 from spotlight.plans import brands, feed, fx, reports
+from spotlight.session import cut_lineage
 from spotlight.sources import SCHEMAS, read_table
 from spotlight.streaming.incremental import PartialLog, read_stream, run_available, state_root
 
@@ -180,165 +179,73 @@ def _aggregate_daily(rows: DataFrame) -> DataFrame:
     )
 
 
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("brand_key", T.StringType()),
-        T.StructField("placements", T.LongType()),
-        T.StructField("spend", T.DoubleType()),
-        T.StructField("spots", T.LongType()),
-    ]
+#: Delivery ids of a folder of versions.
+ID_RANGE = 1_000_000
+
+VERSIONS = (
+    "obs_id bigint, version struct<l: bigint, sn: boolean, s: double, cn: boolean, c: string, r: bigint>, "
+    "counts boolean, day date, brand_key string, spend double, spots bigint, id_range bigint"
 )
+CHANGES = "day date, brand_key string, placements bigint, spend double, spend_n bigint, spots bigint, spots_n bigint"
+
+
+def _latest_deliveries(rows: DataFrame) -> DataFrame:
+    """The latest version of each delivery, with its place in the version order and what it counts for."""
+    row = F.struct("source_brand", "observed_at", "spend", F.col("spots").cast("bigint").alias("spots"))
+    versions = rows.select("obs_id", feed.version_order().alias("version"), row.alias("row"))
+    latest = versions.groupBy("obs_id").agg(F.min("version").alias("version"), F.min_by("row", "version").alias("row"))
+    key = Tx.company_name_key(F.col("row.source_brand"))
+    return latest.select(
+        "obs_id", "version", (~Tx.is_placeholder(F.col("row.source_brand")) & (key != "")).alias("counts"),
+        reports.utc_date(F.col("row.observed_at")).alias("day"), key.alias("brand_key"), "row.spend", "row.spots",
+        F.floor(F.col("obs_id") / ID_RANGE).cast("bigint").alias("id_range"),
+    )
+
+
+def _signed_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What replaced and new versions take from and add to each day and brand."""
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1))).where("counts")
+    total = lambda c: F.coalesce(F.sum(F.col(c) * F.col("sign")), F.lit(0)).alias(c)
+    held = lambda c: F.coalesce(F.sum(F.when(F.col(c).isNotNull(), F.col("sign"))), F.lit(0)).alias(f"{c}_n")
+    return signed.groupBy("day", "brand_key").agg(
+        F.sum("sign").alias("placements"), total("spend"), held("spend"), total("spots"), held("spots")
+    )
 
 
 def daily_counts_stream(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed; keep per (day, brand_key) counts of the latest version of each delivery.
+    """Stream the feed; counts per (day, brand_key) of the latest version of each delivery.
 
-    Per batch, its latest versions are logged; the groups it affects are the groups of
-    its rows and of the versions they replace, and only those groups are recomputed and
-    logged (a group left empty is logged with zero placements and dropped on read).
+    Versions lie in folders by range of delivery id. A batch reads the ranges it touches, keeps
+    the deliveries whose latest version it changes, and logs these versions and the signed
+    changes they make to the counts. A batch that runs again rewrites its own folders only.
     """
-    feed_schema = T.StructType([f for f in read_table(spark, base_dir, "ad_observations").schema.fields])
-    deliveries = PartialLog(os.path.join(root, "deliveries"), feed_schema)
-    counts = PartialLog(os.path.join(root, "counts"), COUNT_SCHEMA)
+    versions = PartialLog(os.path.join(root, "versions"), T.StructType.fromDDL(VERSIONS))
+    changes = PartialLog(os.path.join(root, "changes"), T.StructType.fromDDL(CHANGES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mine = feed.latest_versions(feed.valid_rows(batch))
-        ids = mine.select("obs_id")
-        before = feed.latest_versions(deliveries.read(spark, upto=batch_id - 1).drop("batch").join(ids, "obs_id", "left_semi"))
-        affected = daily_rows(before).select("day", "brand_key").unionByName(daily_rows(mine).select("day", "brand_key")).distinct()
-        deliveries.write(mine, batch_id)
-        current = feed.latest_versions(deliveries.read(spark, upto=batch_id).drop("batch"))
-        fresh = _aggregate_daily(daily_rows_join(current, affected))
-        out = affected.join(fresh, ["day", "brand_key"], "left").select(
-            "day", "brand_key", F.coalesce("placements", F.lit(0)).cast("bigint").alias("placements"), "spend", "spots"
+        mine = cut_lineage(_latest_deliveries(feed.valid_rows(batch)))
+        ranges = [r.id_range for r in mine.select("id_range").distinct().collect()]
+        known = versions.read(spark, upto=batch_id - 1).drop("batch").where(F.col("id_range").isin(ranges))
+        earlier = known.join(mine.select("obs_id"), "obs_id", "left_semi").groupBy("obs_id").agg(
+            F.min_by(F.struct(*[c for c in known.columns if c != "obs_id"]), "version").alias("old")
         )
-        counts.write(out, batch_id)
+        both = mine.join(earlier, "obs_id", "left").where(F.col("old").isNull() | (F.col("version") < F.col("old.version")))
+        newer = cut_lineage(both)
+        versions.write(newer.drop("old"), batch_id, by=["id_range"])
+        replaced = newer.where(F.col("old").isNotNull()).select("obs_id", "old.*")
+        changes.write(_signed_changes(replaced, newer.drop("old")), batch_id)
 
     stream = read_stream(spark, base_dir, "ad_observations", SCHEMAS["ad_observations"], max_files_per_trigger)
     run_available(stream, handle, os.path.join(root, "checkpoint"))
-    rows = counts.read(spark)
-    latest = rows.groupBy("day", "brand_key").agg(
-        F.max_by(F.struct("placements", "spend", "spots"), F.col("batch")).alias("r")
+    names = [f.name for f in changes.schema if f.name not in ("day", "brand_key")]
+    sums = changes.read(spark).groupBy("day", "brand_key").agg(*(F.sum(c).alias(c) for c in names))
+    return sums.where(F.col("placements") > 0).select(
+        "day", "brand_key", "placements",
+        F.when(F.col("spend_n") > 0, F.col("spend")).alias("spend"),
+        F.when(F.col("spots_n") > 0, F.col("spots")).alias("spots"),
     )
-    return latest.select("day", "brand_key", "r.*").where(F.col("placements") > 0)
-
-
-def daily_rows_join(current: DataFrame, affected: DataFrame) -> DataFrame:
-    """Current feed rows whose (day, brand_key) group is in ``affected``."""
-    r = daily_rows(current).join(affected, ["day", "brand_key"], "left_semi")
-    return r.select("obs_id", "day", "brand_key", "spend", "spots")
 
 
 def brand_daily_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily placements, spend and spots per brand key, kept current as the feed streams in."""
-    return daily_counts_stateful(spark, base_dir, state_root(spark, "brand_daily_counts_state", base_dir))
-
-
-# ---------------------------------------------------------------- daily counts with keyed state
-
-_VERSION_FIELDS = ["o_l", "o_sn", "o_s", "o_cn", "o_c", "o_r"]
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("brand_key", T.StringType()),
-        T.StructField("d_placements", T.LongType()),
-        T.StructField("d_spend", T.DoubleType()),
-        T.StructField("d_spend_n", T.LongType()),
-        T.StructField("d_spots", T.LongType()),
-        T.StructField("d_spots_n", T.LongType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("o_l", T.LongType()), T.StructField("o_sn", T.BooleanType()), T.StructField("o_s", T.DoubleType()),
-        T.StructField("o_cn", T.BooleanType()), T.StructField("o_c", T.StringType()), T.StructField("o_r", T.StringType()),
-        T.StructField("counts", T.BooleanType()), T.StructField("day", T.DateType()), T.StructField("brand_key", T.StringType()),
-        T.StructField("spend", T.DoubleType()), T.StructField("spots", T.LongType()),
-    ]
-)
-
-
-def _version_rows(rows: DataFrame) -> DataFrame:
-    """Each delivery with its version order as plain columns and what it contributes."""
-    row = F.struct(*feed.FEED_COLUMNS)
-    o = feed.version_order(row)
-    keyed = rows.select(
-        "obs_id",
-        o.getField("l").alias("o_l"), o.getField("sn").alias("o_sn"), o.getField("s").alias("o_s"),
-        o.getField("cn").alias("o_cn"), o.getField("c").alias("o_c"), o.getField("r").alias("o_r"),
-        F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("observed_at"))).alias("day"),
-        Tx.company_name_key(F.col("source_brand")).alias("brand_key"),
-        (~Tx.is_placeholder(F.col("source_brand"))).alias("_ok"),
-        "spend", F.col("spots").cast("bigint").alias("spots"),
-    )
-    return keyed.withColumn("counts", F.col("_ok") & (F.col("brand_key") != "")).drop("_ok")
-
-
-def _order_key(r) -> tuple:
-    def n(v):
-        missing = v is None or (isinstance(v, float) and v != v)
-        return (missing, None if missing else v)
-    return (n(r["o_l"]), n(r["o_sn"]), n(r["o_s"]), n(r["o_cn"]), n(r["o_c"]), n(r["o_r"]))
-
-
-def _latest_version_deltas(key, batches, state):
-    """Keep the current version of one delivery; emit -old/+new contributions on change."""
-    current = None
-    if state.exists:
-        current = dict(zip(_STATE_SCHEMA.fieldNames(), state.get))
-    best = current
-    for pdf in batches:
-        for r in pdf.to_dict("records"):
-            if best is None or _order_key(r) < _order_key(best):
-                best = {f: r.get(f) for f in _STATE_SCHEMA.fieldNames()}
-    if best is current:
-        return
-    out = []
-
-    def contrib(v, sign):
-        if v is not None and v["counts"]:
-            spend = v["spend"]
-            has = spend is not None and spend == spend
-            spots = v["spots"]
-            has_spots = spots is not None and spots == spots
-            out.append((v["day"], v["brand_key"], sign, sign * spend if has else 0.0, sign if has else 0,
-                        sign * int(spots) if has_spots else 0, sign if has_spots else 0))
-
-    contrib(current, -1)
-    contrib(best, 1)
-    state.update(tuple(best[f] for f in _STATE_SCHEMA.fieldNames()))
-    if out:
-        yield pd.DataFrame(out, columns=DELTA_SCHEMA.fieldNames())
-
-
-def daily_counts_stateful(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily counts per brand key with the current version of each delivery in keyed state.
-
-    The state store (partitioned by delivery id across the cluster) holds one version
-    per delivery; a batch emits signed contributions only for deliveries whose current
-    version changed, so per-batch work grows with the batch, not with the history. The
-    deltas are logged per batch and summed per (day, brand_key) on read.
-    """
-    deltas_log = PartialLog(os.path.join(root, "deltas"), DELTA_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas_log.write(batch, batch_id)
-
-    stream = read_stream(spark, base_dir, "ad_observations", SCHEMAS["ad_observations"], max_files_per_trigger)
-    deltas = _version_rows(feed.valid_rows(stream)).groupBy("obs_id").applyInPandasWithState(
-        _latest_version_deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    q = deltas.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(root, "checkpoint")).outputMode(
-        "append"
-    ).trigger(availableNow=True).start()
-    q.awaitTermination()
-    sums = deltas_log.read(spark).groupBy("day", "brand_key").agg(
-        F.sum("d_placements").alias("placements"), F.sum("d_spend").alias("spend"),
-        F.sum("d_spend_n").alias("spend_n"), F.sum("d_spots").alias("spots"), F.sum("d_spots_n").alias("spots_n"),
-    )
-    return sums.where(F.col("placements") > 0).select(
-        "day", "brand_key", F.col("placements").cast("bigint"),
-        F.when(F.col("spend_n") > 0, F.col("spend")).alias("spend"),
-        F.when(F.col("spots_n") > 0, F.col("spots")).cast("bigint").alias("spots"),
-    )
+    return daily_counts_stream(spark, base_dir, state_root(spark, "brand_daily_versions", base_dir))

@@ -62,15 +62,6 @@ def test_cascade_stream_equals_batch_and_resumes(spark, split_odd, tmp_path):
     assert _rows(again, cols) == _rows(exp, cols)
 
 
-def test_daily_counts_stream_equals_batch(spark, split_odd, tmp_path):
-    got = jobs.daily_counts_stream(spark, split_odd, str(tmp_path / "s"), max_files_per_trigger=1)
-    exp = jobs.daily_counts(feed.ad_feed_upsert(spark, split_odd))
-    cols = ["day", "brand_key", "placements", "spend", "spots"]
-    g = {(r.day, r.brand_key): (r.placements, None if r.spend is None else round(r.spend, 6), r.spots) for r in got.collect()}
-    e = {(r.day, r.brand_key): (r.placements, None if r.spend is None else round(r.spend, 6), r.spots) for r in exp.collect()}
-    assert g == e
-
-
 def test_upsert_is_order_free(spark, split_odd):
     rows = spark.read.parquet(os.path.join(split_odd, "ad_observations.parquet"))
     a, b = rows.randomSplit([0.5, 0.5], seed=3)
@@ -80,10 +71,10 @@ def test_upsert_is_order_free(spark, split_odd):
     assert _rows(once, feed.FEED_COLUMNS) == _rows(full, feed.FEED_COLUMNS) == _rows(twice, feed.FEED_COLUMNS)
 
 
-def test_stateful_daily_counts_equal_batch_and_resume(spark, split_odd, tmp_path):
+def test_daily_counts_equal_batch_and_resume(spark, split_odd, tmp_path):
     root = str(tmp_path / "s")
-    got = jobs.daily_counts_stateful(spark, split_odd, root, max_files_per_trigger=1)
-    again = jobs.daily_counts_stateful(spark, split_odd, root, max_files_per_trigger=1)
+    got = jobs.daily_counts_stream(spark, split_odd, root, max_files_per_trigger=1)
+    again = jobs.daily_counts_stream(spark, split_odd, root, max_files_per_trigger=1)
     exp = jobs.daily_counts(feed.ad_feed_upsert(spark, split_odd))
 
     def as_map(df):
@@ -92,3 +83,28 @@ def test_stateful_daily_counts_equal_batch_and_resume(spark, split_odd, tmp_path
 
     assert as_map(got) == as_map(exp)
     assert as_map(again) == as_map(exp)
+
+
+def test_daily_counts_take_late_and_corrected_rows(spark, split_odd, tmp_path, monkeypatch):
+    """Rows that arrive after the first run, small ranges of ids, and a batch that runs twice."""
+    monkeypatch.setattr(jobs, "ID_RANGE", 50)
+    base, root = str(tmp_path / "in"), str(tmp_path / "s")
+    rows = spark.read.parquet(os.path.join(split_odd, "ad_observations.parquet"))
+    first, late = rows.where("pmod(hash(obs_id, loaded_at), 3) > 0"), rows.where("pmod(hash(obs_id, loaded_at), 3) = 0")
+    corrected = rows.where("obs_id % 7 = 0").selectExpr(
+        *[c for c in rows.columns if c not in ("loaded_at", "spend", "source_brand")],
+        "loaded_at + interval 900 days as loaded_at", "spend * 2 as spend", "'Other ' || source_brand as source_brand",
+    )
+    path = os.path.join(base, "ad_observations.parquet")
+    as_map = lambda df: {(r.day, r.brand_key): (r.placements, None if r.spend is None else round(r.spend, 4), r.spots) for r in df.collect()}
+    for part in (first, late, corrected.select(*rows.columns)):
+        part.write.mode("append").parquet(path)
+        got = as_map(jobs.daily_counts_stream(spark, base, root, max_files_per_trigger=2))
+        assert got == as_map(jobs.daily_counts(feed.ad_feed_upsert(spark, base)))
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    for name in os.listdir(commits):
+        if name.startswith(f".{last}."):
+            os.remove(os.path.join(commits, name))
+    assert as_map(jobs.daily_counts_stream(spark, base, root)) == got
