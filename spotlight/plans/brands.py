@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,27 +96,29 @@ def brand_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def column_profile(f: DataFrame) -> DataFrame:
+    """Row count, non-null, blank and distinct counts of every column.
+
+    Each column is scanned and counted alone: counting the distinct values of all columns at
+    once would repeat every row for each of them.
+    """
+
+    def counts(column: str) -> DataFrame:
+        c = F.col(column)
+        per_value = f.groupBy(c.alias(column)).agg(F.count(F.lit(1)).alias("n"))
+        total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+        is_blank = F.trim(c) == "" if f.schema[column].dataType.simpleString() == "string" else F.lit(False)
+        return per_value.agg(
+            F.lit(column).alias("column"), total(F.lit(True)).alias("rows"), total(c.isNotNull()).alias("non_null"),
+            total(is_blank).alias("blank"), F.count(c).alias("distinct"),
+        )
+
+    return reduce(DataFrame.unionAll, map(counts, f.columns))
+
+
 def feed_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row count, non-null, blank and distinct counts of every feed column, in one pass."""
-    f = feed(spark, base_dir)
-    string_cols = {fld.name for fld in f.schema.fields if fld.dataType.simpleString() == "string"}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in f.columns:
-        aggs.append(F.count(F.col(c)).alias(f"nn_{c}"))
-        blank = F.count_if(F.trim(F.col(c)) == "") if c in string_cols else F.lit(0).cast("bigint")
-        aggs.append(blank.alias(f"bl_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"di_{c}"))
-    wide = f.agg(*aggs)
-    stack = ", ".join(f"'{c}', `nn_{c}`, `bl_{c}`, `di_{c}`" for c in f.columns)
-    return wide.selectExpr(
-        "_rows", f"stack({len(f.columns)}, {stack}) as (`column`, non_null, blank, `distinct`)"
-    ).select(
-        "column",
-        F.col("_rows").cast("bigint").alias("rows"),
-        F.col("non_null").cast("bigint"),
-        F.col("blank").cast("bigint"),
-        F.col("distinct").cast("bigint"),
-    )
+    """The profile of the ad feed, the check before and after each load."""
+    return column_profile(feed(spark, base_dir))
 
 
 def brand_distinct_keys_approx(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotlight.functions import text as T
-from spotlight.plans import brands, feed, reports, titles
+from spotlight.plans import attribution, brands, feed, reports, titles
 from spotlight.plans.fx import flatten_quotes, payloads, rejects
-from spotlight.sources import read_table
+from spotlight.sources import SCHEMAS, read_table
+from spotlight.sources.conform import column_report, conform_all
 
 
 def _write(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -128,6 +129,29 @@ def run_streaming_backfill(spark: SparkSession, base_dir: str, state_dir: str, e
     return {"export": titles.export_run(out, export_dir, run_ts)}
 
 
+def run_attribution(spark: SparkSession, base_dir: str, export_dir: str, run_ts: dt.datetime | None = None) -> dict[str, str]:
+    """Franchise titles with their distributor and studio, exported with a run stamp."""
+    return {"export": titles.export_run(attribution.distributor_attribution(spark, base_dir), export_dir, run_ts)}
+
+
+def run_deliveries(
+    spark: SparkSession, deliveries: Mapping[str, str], out_dir: str, table: str = "ad_observations",
+    synonyms: Mapping[str, Sequence[str]] | None = None,
+) -> dict[str, str]:
+    """Load Parquet deliveries, by name and path, into the schema of ``table``, with a report of
+    the column that served each declared one."""
+    delivered = {name: spark.read.parquet(path) for name, path in deliveries.items()}
+    return {
+        "columns": _write(column_report(spark, delivered, SCHEMAS[table], synonyms), os.path.join(out_dir, "columns")),
+        "rows": _write(conform_all(delivered, SCHEMAS[table], synonyms), os.path.join(out_dir, table)),
+    }
+
+
+def run_standardised_feed(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """The current feed with final brands and advertisers, as a table."""
+    return {"feed": _write(feed.ad_feed_standardised(spark, base_dir), os.path.join(out_dir, "standardised_feed"))}
+
+
 def run_report_ingest(spark: SparkSession, base_dir: str, out_dir: str, year: int,
                       run_ts: dt.datetime | None = None) -> dict[str, str]:
     """Manifest with a run stamp, appended batch log, skipped unreadable files and the
@@ -137,7 +161,7 @@ def run_report_ingest(spark: SparkSession, base_dir: str, out_dir: str, year: in
     reports.write_manifest(manifest, paths["manifest"], run_ts)
     landed = reports.landed_rows(spark, base_dir)
     paths["batch_log"] = os.path.join(out_dir, "batch_log")
-    reports.append_batch_log(reports.batch_log(manifest, landed), paths["batch_log"])
+    reports.append_batch_log(reports.batch_log(manifest, landed), paths["batch_log"], run_ts)
     paths["unreadable"] = _write(reports.unreadable_reports(landed), os.path.join(out_dir, "unreadable"))
     union = reports.union_reports(manifest.where(F.col("year") == year), landed)
     paths["weekly"] = _write(union, os.path.join(out_dir, f"weekly_year={year}"))

@@ -560,7 +560,11 @@ def streaming_titles_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
         "title_id", "original_title", "year", episode_fields(F.col("episode_info")).alias("e"),
         json_list_text(F.col("countries")).alias("countries"),
     )
-    return platform_titles(spark, base_dir).join(t, "title_id", "left").select(
+    listings = platform_titles(spark, base_dir)
+    # Listings without an id, about a third, stay out of the join: their null key is one task's.
+    known, unknown = listings.where(F.col("title_id").isNotNull()), listings.where(F.col("title_id").isNull())
+    joined = known.join(t, "title_id", "left").unionByName(unknown, allowMissingColumns=True)
+    return joined.select(
         "title_id", "title", "season", "release_year", "title_type", "platform", "data_date",
         "original_title", "year", "e.episode_number", "e.season_number", "e.series_title_id", "countries",
     )

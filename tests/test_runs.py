@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from spotlight.plans import brands, feed, reports, runs, titles
+from spotlight.plans import attribution, brands, feed, reports, runs, titles
 
 
 @pytest.fixture(scope="module")
@@ -50,12 +50,33 @@ def test_title_mapping_run_publishes_and_fills(spark, small, tmp_path):
 def test_report_run_writes_all_parts(spark, small, tmp_path):
     paths = runs.run_report_ingest(spark, small, str(tmp_path), 2025, dt.datetime(2025, 3, 1))
     m = spark.read.parquet(paths["manifest"])
-    assert m.count() == reports.report_file_reconcile(spark, small).count()
+    expected = reports.report_file_reconcile(spark, small).count()
+    assert m.count() == expected
     assert {r.run_ts for r in m.select("run_ts").distinct().collect()} == {"20250301T000000"}
+    runs.run_report_ingest(spark, small, str(tmp_path), 2025, dt.datetime(2025, 3, 1))
     assert spark.read.parquet(paths["batch_log"]).count() == reports.report_batch_log(spark, small).count()
+    assert spark.read.parquet(paths["manifest"]).count() == expected
 
 
 def test_streaming_backfill_export(spark, small, tmp_path):
     paths = runs.run_streaming_backfill(spark, small, str(tmp_path / "state"), str(tmp_path / "exp"), dt.datetime(2025, 1, 1))
     got = spark.read.parquet(paths["export"])
     assert _same(got, titles.streaming_id_backfill(spark, small))
+
+
+def test_attribution_export(spark, small, tmp_path):
+    paths = runs.run_attribution(spark, small, str(tmp_path), dt.datetime(2025, 1, 1))
+    assert paths["export"].endswith("run_ts=20250101T000000")
+    assert _same(spark.read.parquet(paths["export"]), attribution.distributor_attribution(spark, small))
+
+
+def test_deliveries_and_their_columns(spark, small, tmp_path):
+    rows = spark.read.parquet(os.path.join(small, "ad_observations.parquet"))
+    rows.where("media = 'TV'").withColumnRenamed("spend", "Total cost").write.parquet(str(tmp_path / "tv"))
+    rows.where("media = 'Radio'").drop("spots").write.parquet(str(tmp_path / "radio"))
+    paths = runs.run_deliveries(spark, {"tv": str(tmp_path / "tv"), "radio": str(tmp_path / "radio")}, str(tmp_path / "out"), synonyms={"spend": ["cost"]})
+    loaded = spark.read.parquet(paths["rows"])
+    assert loaded.where("media = 'TV'").agg({"spend": "sum"}).first() == rows.where("media = 'TV'").agg({"spend": "sum"}).first()
+    assert loaded.where("media = 'Radio' and spots is not null").count() == 0
+    absent = spark.read.parquet(paths["columns"]).where("found = 'absent'").collect()
+    assert [(r.delivery, r.column) for r in absent] == [("radio", "spots")]
