@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from spotlight.llm.hashing import mix
 from spotlight.llm.tables import text_or_empty
@@ -30,6 +31,14 @@ BITS, CAPACITY, HASHES = 2048, 160, 5
 #: Bytes of a long text, and of several texts, that are handled at a time.
 STEP, TOGETHER = 1 << 18, 1 << 18
 
+#: Texts whose fingerprints are made together.
+ROWS = 200
+
+#: What ``comparer`` returns for each row.
+COMPARED = StructType().add("fingerprint", StringType()).add(
+    "others", ArrayType(StructType().add("fingerprint", StringType()).add("likeness", DoubleType()))
+)
+
 #: n * log2(n) for n equal bytes of a window in whole numbers, so sums are exact, and the
 #: number of classes that the sums fall into.
 TERMS = np.array([round(n * math.log2(n) * 2**16) if n else 0 for n in range(WINDOW + 1)], np.int64)
@@ -178,25 +187,47 @@ def overlap(a: str | None, b: str | None) -> float:
     return min(1.0, max(0.0, shared / total))
 
 
+def prints_of(texts: pa.Array, ranks: np.ndarray) -> list[str]:
+    """The fingerprints of a column of texts, a few at a time."""
+    found: list[str] = []
+    for at in range(0, len(texts), ROWS):
+        found += fingerprints([t.as_buffer().to_pybytes() for t in texts.slice(at, ROWS)], ranks)
+    return found
+
+
 def fingerprinter(corpus: DataFrame) -> Callable[[str | Column], Column]:
     """A function from a column of texts to their fingerprints.
 
     ``corpus`` has one column of texts, whose windows tell what is rare. Fingerprints compare
-    only if they come from the same function. Equal texts have equal ones; those of null and
-    empty texts are empty. Texts shorter than a window are one feature.
+    only if they come from the same function or corpus. Equal texts have equal ones; those of null
+    and empty texts are empty. Texts shorter than a window are one feature.
     """
     ranks = rank_classes(count_classes(corpus))
 
     @F.arrow_udf(StringType())
     def fingerprint(texts: pa.Array) -> pa.Array:
-        found: list[str] = []
-        for at in range(0, len(texts), 500):
-            found += fingerprints([t.as_buffer().to_pybytes() for t in texts.slice(at, 500)], ranks)
-        return pa.array(found, pa.string())
+        return pa.array(prints_of(texts, ranks), pa.string())
 
     return lambda text: fingerprint(text_or_empty(text))
 
 
+def comparer(corpus: DataFrame) -> Callable[..., Column]:
+    """A function that compares a column of texts with others: ``compare(text, other, ...)``.
+
+    It returns the text's ``fingerprint``, and ``others`` with the fingerprint and the likeness
+    of each other text. See ``fingerprinter``; this needs one pass over the texts for all.
+    """
+    ranks = rank_classes(count_classes(corpus))
+
+    @F.arrow_udf(COMPARED)
+    def compare(*columns: pa.Array) -> pa.Array:
+        first, *others = (prints_of(texts, ranks) for texts in columns)
+        rows = [{"fingerprint": p, "others": [{"fingerprint": o, "likeness": overlap(p, o)} for o in row]} for p, *row in zip(first, *others)]
+        return pa.array(rows, to_arrow_type(COMPARED))
+
+    return lambda *texts: compare(*map(text_or_empty, texts))
+
+
 @F.arrow_udf(DoubleType())
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """How alike two fingerprints are, from 0 to 1; 1 if they are equal."""

@@ -130,6 +130,10 @@ def test_fingerprints(spark, monkeypatch):
     pairs = marked.alias("a").join(marked.alias("b"), F.col("a.doc_id") + 1 == F.col("b.doc_id"))
     found = pairs.select("a.doc_id", fingerprints.likeness("a.print", "b.print").alias("near")).collect()
     assert all(r.near == near[r.doc_id, r.doc_id + 1] for r in found)
+    compare = fingerprints.comparer(df.select("text"))
+    for r in df.select("doc_id", compare("text", F.lit(a), "text").alias("c")).collect():
+        assert r.c.fingerprint == prints[r.doc_id] == r.c.others[1].fingerprint and r.c.others[1].likeness == 1
+        assert tuple(r.c.others[0]) == (prints[3], near[r.doc_id, 3])
     # A long text has the same fingerprint in segments as in one piece, alone or among others.
     ranks = fingerprints.rank_classes(fingerprints.count_classes(df.select("text")))
     encoded = [(t or "").encode() for t in texts]
