@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spotlight.functions import text as T
+from spotlight.session import cut_lineage
 from spotlight.sources import read_table
 
 DIMENSION_TYPES = ("movie", "tvMovie", "tvSpecial", "short", "tvShort", "tvSeries", "tvMiniSeries")
@@ -219,8 +220,7 @@ def title_mapping_residual(spark: SparkSession, base_dir: str) -> DataFrame:
 def consensus(rest: DataFrame, xref: DataFrame) -> DataFrame:
     """Ids named identically by all three sources, per residual row and level.
 
-    Source b may carry the level key in any of three columns; the disjunction is turned
-    into an equi-join by exploding those columns, so no nested-loop join is planned.
+    Two sources of three are not enough. See ``claimed_ids`` for how they name a row.
     """
     lv = F.struct
     levels = rest.select(
@@ -238,26 +238,35 @@ def consensus(rest: DataFrame, xref: DataFrame) -> DataFrame:
             )
         ).alias("l"),
     ).select("program_id", "series_id", "l.level", "l.ref", "l.key")
-    ids = xref.where(F.col("title_id").isNotNull())
-    a = ids.where(F.col("source") == "a").select(F.col("ref_id").alias("ref"), "title_id").distinct()
-    b = (
-        ids.where(F.col("source") == "b")
-        .select(F.explode(F.array_distinct(F.array("product_id", "group_number", "product_number"))).alias("key"), "title_id")
-        .where(F.col("key").isNotNull())
-        .distinct()
-    )
-    c = ids.where(F.col("source") == "c").select(F.col("product_id").alias("key"), "title_id").distinct()
-    row = ["program_id", "series_id", "level"]
-    by_a = levels.join(a, "ref").select(*row, "title_id")
-    by_b = levels.join(b, "key").select(*row, "title_id")
-    by_c = levels.join(c, "key").select(*row, "title_id")
-    on = ["program_id", "level", "title_id"]
-    return (
-        by_a.distinct()
-        .join(by_b.select(*on).distinct(), on, "left_semi")
-        .join(by_c.select(*on).distinct(), on, "left_semi")
-        .select("program_id", "series_id", "level", "title_id")
+    agreed = claimed_ids(levels, xref).groupBy("program_id", "series_id", "level", "title_id").agg(
+        F.count(F.lit(1)).alias("sources")
     )
+    return agreed.where(F.col("sources") == len(XREF_KEYS)).drop("sources")
+
+
+#: The columns in which each outside source may name an item: by its own id, or by a key of its level.
+XREF_KEYS = {"a": ("ref_id",), "b": ("product_id", "group_number", "product_number"), "c": ("product_id",)}
+
+
+def claimed_ids(levels: DataFrame, xref: DataFrame) -> DataFrame:
+    """The title ids that each outside source gives a row, once: program_id, series_id, level, source, title_id.
+
+    ``levels`` has the row's ``ref``, which source a uses, and its ``key``, which the others use.
+    All of a source's columns become rows of one equi-join.
+    """
+    names = [F.struct(F.lit(s).alias("source"), F.col("ref" if s == "a" else "key").cast("string").alias("name")) for s in XREF_KEYS]
+    asked = levels.select("program_id", "series_id", "level", F.explode(F.array(*names)).alias("n")).select(
+        "program_id", "series_id", "level", "n.source", "n.name"
+    )
+    own = F.when(F.lit(False), F.array().cast("array<string>"))
+    for source, columns in XREF_KEYS.items():
+        own = own.when(F.col("source") == source, F.array(*(F.col(c).cast("string") for c in columns)))
+    given = xref.where(F.col("title_id").isNotNull()).select("source", F.explode(own).alias("name"), "title_id").where(
+        F.col("name").isNotNull()
+    )
+    return asked.join(given.distinct(), ["source", "name"]).select(
+        "program_id", "series_id", "level", "source", "title_id"
+    ).distinct()
 
 
 def title_id_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -538,9 +547,97 @@ def title_mapping_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def first_episodes(cat: DataFrame) -> DataFrame:
+    """The season 1 episode 1 row that stands for each series."""
+    rows = cat.where(
+        (F.col("content_class") == "series") & (F.col("season_number") == 1) & (F.col("episode_number") == 1)
+        & F.col("series_id").isNotNull()
+    )
+    return rows.groupBy("series_id").agg(F.min_by("series_xref", "program_id").alias("key"))
+
+
+def review_candidates(items: DataFrame, cat: DataFrame, xref: DataFrame, known: DataFrame) -> DataFrame:
+    """The ids that outside sources claim for ``items`` without one, most votes first.
+
+    Items are programs by program_id, or series with a null program_id. An item without
+    candidates keeps one row.
+    """
+    level = lambda name: F.lit(name).alias("level")
+    programs = cat.select("program_id", F.col("program_xref").alias("key"))
+    levels = (
+        items.where(F.col("program_id").isNotNull())
+        .join(programs, "program_id")
+        .select("program_id", "series_id", level("program"), F.col("program_id").alias("ref"), "key")
+        .unionByName(
+            items.where(F.col("program_id").isNull())
+            .join(first_episodes(cat), "series_id")
+            .select("program_id", "series_id", level("series"), F.col("series_id").alias("ref"), "key")
+        )
+    )
+    votes = claimed_ids(levels, xref.where(F.col("title_id") != "ERROR")).withColumn("item", F.coalesce("program_id", "series_id"))
+    votes = votes.groupBy("level", "item", F.col("title_id").alias("candidate_id")).agg(F.count(F.lit(1)).cast("int").alias("votes"))
+    place = F.row_number().over(Window.partitionBy("level", "item").orderBy(F.desc("votes"), "candidate_id"))
+    details = known.select(
+        F.col("title_id").alias("candidate_id"), F.col("original_title").alias("candidate_title"),
+        F.col("title_type").alias("candidate_type"), F.col("year").alias("candidate_year"),
+    )
+    named = votes.withColumn("rank", place).join(details, "candidate_id", "left")
+    kind = F.when(F.col("program_id").isNotNull(), "program").otherwise("series")
+    rows = items.withColumns({"level": kind, "item": F.coalesce("program_id", "series_id")}).join(named, ["level", "item"], "left")
+    return rows.select(
+        "program_id", "series_id", "full_title", "release_year", "candidate_id", F.coalesce("votes", F.lit(0)).alias("votes"),
+        "rank", "candidate_title", "candidate_type", "candidate_year",
+    )
+
+
+def title_review_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claimed ids for every catalog item that still lacks one, for reviewers to choose from."""
+    items = title_id_backfill(spark, base_dir).where(F.col("source") == "unresolved")
+    return review_candidates(
+        cut_lineage(items), catalog(spark, base_dir), read_table(spark, base_dir, "xref_ids"), titles(spark, base_dir)
+    )
+
+
 # ---------------------------------------------------------------- platform listings
 
 
+def platform_presence(items: DataFrame, listings: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
+    """Per item and platform: how often it is listed, first and last.
+
+    A listing without a title id takes the one ``found`` for its title, season, release_year and
+    title_type. It belongs to the items of its id and of the id that ``known`` remaps it to.
+    """
+    same = ["title", "season", "release_year", "title_type"]
+    listed = listings.groupBy("title_id", *same, "platform").agg(
+        F.count(F.lit(1)).alias("n"), F.min("data_date").alias("first"), F.max("data_date").alias("last")
+    )
+    digest = lambda: F.to_json(F.struct(*same), {"ignoreNullFields": "false"})
+    ids = found.where(F.col("title_id").isNotNull()).select(digest().alias("_same"), F.col("title_id").alias("_found")).distinct()
+    nameless = listed.where(F.col("title_id").isNull()).withColumn("_same", digest()).join(ids, "_same")
+    placed = listed.where(F.col("title_id").isNotNull()).select("title_id", "platform", "n", "first", "last").unionByName(
+        nameless.select(F.col("_found").alias("title_id"), "platform", "n", "first", "last")
+    )
+    remaps = known.where(F.col("remapped_to").isNotNull()).select("title_id", "remapped_to")
+    both = F.explode(F.array_distinct(F.array_compact(F.array("title_id", "remapped_to")))).alias("title_id")
+    per_id = placed.join(remaps, "title_id", "left").select(both, "platform", "n", "first", "last").groupBy("title_id", "platform").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+    )
+    columns = ["program_id", "series_id", "content_class", "full_title", "title_id"]
+    without = items.where(F.col("title_id").isNull()).select(*columns)
+    seen = items.where(F.col("title_id").isNotNull()).select(*columns).join(per_id, "title_id", "left")
+    return seen.unionByName(without, allowMissingColumns=True).select(
+        *columns, "platform", F.coalesce("n", F.lit(0)).alias("listings"), "first_seen", "last_seen"
+    )
+
+
+def catalog_platform_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where and since when each catalog item is listed, after all backfills."""
+    items = backfill(title_id_mapping(spark, base_dir), title_id_from_hits(spark, base_dir))
+    return platform_presence(
+        items, platform_titles(spark, base_dir), streaming_id_backfill(spark, base_dir), titles(spark, base_dir)
+    )
+
+
 def lenient_years(spark: SparkSession, base_dir: str) -> DataFrame:
     y = platform_titles(spark, base_dir).select("release_year").distinct()
     year = T.lenient_year(F.col("release_year"))
