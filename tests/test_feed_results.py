@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spotlight.plans import brands, enrichment, feed
 from tests import brand_model as M
@@ -79,3 +80,47 @@ def test_every_placement_has_its_final_brand(spark, folder, request):
             want = (None, None, "review")
         assert (r.brand_key, r.brand, r.advertiser, r.resolved_by) == (key, *want)
         assert (r.spend, r.spots, r.media, r.observed_at) == (row.spend, row.spots, row.media, row.observed_at)
+
+
+@pytest.mark.parametrize("pause", [0, 14])
+def test_campaigns_are_runs_without_a_pause(spark, odd, pause):
+    rows = spark.read.parquet(os.path.join(odd, "ad_observations.parquet")).selectExpr("*", "curated_advertiser as advertiser", "curated_brand as brand")
+    groups = {}
+    for r in rows.where("brand is not null").collect():
+        groups.setdefault((r.advertiser, r.brand), []).append(r)
+    want = {}
+    for group, placed in groups.items():
+        number, last = 0, None
+        for r in sorted(placed, key=lambda r: r.observed_at):
+            day = r.observed_at.date()
+            if last is None or (day - last).days > pause:
+                number += 1
+            last = day
+            want.setdefault((*group, number), []).append(r)
+    total = lambda values: pytest.approx(sum(v for v in values if v is not None)) if any(v is not None for v in values) else None
+    got = feed.campaigns(rows, pause).collect()
+    assert len(got) == len(want)
+    for r in got:
+        run = want[r.advertiser, r.brand, r.campaign]
+        days = {x.observed_at.date() for x in run}
+        assert (r.start_date, r.end_date, r.active_days, r.placements) == (min(days), max(days), len(days), len(run))
+        assert (r.spend, r.spots) == (total([x.spend for x in run]), total([x.spots for x in run]))
+        assert r.media == ", ".join(sorted({x.media for x in run if x.media is not None}))
+
+
+def test_each_state_equals_the_feed_loaded_by_then(spark, odd):
+    rows = feed.valid_rows(spark.read.parquet(os.path.join(odd, "ad_observations.parquet")))
+    rows = rows.selectExpr("*").unionByName(  # made-up corrections that move deliveries to another month
+        rows.where("obs_id % 5 = 0").withColumns({"loaded_at": F.expr("loaded_at + interval 70 days"), "observed_at": F.expr("observed_at - interval 40 days"), "spend": F.expr("if(obs_id % 2 = 0, null, spend / 2)")})
+    ).cache()
+    got = {(r.month, r.known_by): (r.placements, r.spend, r.share_known) for r in feed.spend_restatements(rows).collect()}
+    last = max(known for _, known in got)
+    for known in sorted({known for _, known in got})[::6] + [last]:
+        state = feed.latest_versions(rows.where(F.trunc(F.to_date("loaded_at"), "month") <= F.lit(known)))
+        want = state.groupBy(F.trunc(F.to_date("observed_at"), "month").alias("m")).agg(F.count("*").alias("n"), F.sum("spend").alias("s")).collect()
+        assert {m for m, k in got if k == known} == {r.m for r in want}
+        for r in want:
+            n, spend, share = got[r.m, known]
+            final = got.get((r.m, last), (0, None))[1]
+            assert (n, spend) == (r.n, None if r.s is None else pytest.approx(r.s))
+            assert share == (pytest.approx(spend / final) if spend is not None and final else None)
