@@ -428,6 +428,46 @@ def brand_match_single_field(spark: SparkSession, base_dir: str, threshold: floa
     return exact_rows.unionByName(fuzzy_rows)
 
 
+def threshold_report(matches: DataFrame, f: DataFrame) -> DataFrame:
+    """What each threshold from 0 to 100 would accept, and how often reviewers agree with it.
+
+    ``matches`` has the best master row of every brand key without an exact match, however low its
+    score. The feed ``f`` shrinks to one row per pair of spellings before it meets them.
+    """
+    pairs = (
+        without_placeholders(f, ("source_brand", "curated_brand"))
+        .groupBy("source_brand", "curated_brand").agg(F.count(F.lit(1)).alias("rows"))
+        .select(T.company_name_key(F.col("source_brand")).alias("brand_key"), T.company_name_key(F.col("curated_brand")).alias("curated_key"), "rows")
+        .where((F.col("brand_key") != "") & (F.col("curated_key") != ""))
+        .groupBy("brand_key", "curated_key").agg(F.sum("rows").alias("rows"))
+    )
+    agrees = F.col("curated_key") == T.company_name_key(F.col("clean_brand"))
+    reviews = (
+        pairs.join(matches.select("brand_key", "clean_brand"), "brand_key")
+        .groupBy("brand_key").agg(F.sum("rows").alias("reviewed"), F.sum(F.when(agrees, F.col("rows"))).alias("agreeing"))
+    )
+    counts = ("brands", "placements", "reviewed", "agreeing")
+    by_score = (
+        matches.select("brand_key", "score", F.lit(1).alias("brands"), F.col("n").alias("placements"))
+        .join(reviews, "brand_key", "left")
+        .groupBy("score").agg(*(F.sum(c).alias(c) for c in counts))
+    )
+    reached = by_score.select(F.explode(F.sequence(F.lit(0), F.col("score"))).alias("threshold"), *counts)
+    reached = reached.groupBy("threshold").agg(*(F.sum(c).alias(c) for c in counts))
+    steps = matches.sparkSession.range(101).select(F.col("id").cast("int").alias("threshold"))
+    return (
+        steps.join(reached, "threshold", "left")
+        .select("threshold", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts))
+        .withColumn("precision", F.try_divide(F.col("agreeing"), F.col("reviewed")))
+    )
+
+
+def brand_threshold_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brands accepted and reviewers' agreement at every fuzzy threshold of the single-field match."""
+    matches = brand_match_single_field(spark, base_dir, threshold=0).where(F.col("match_type") != "exact")
+    return threshold_report(cut_lineage(matches.select("brand_key", "score", "n", "clean_brand")), feed(spark, base_dir))
+
+
 def brand_best_match_token_set(spark: SparkSession, base_dir: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Best alias key per feed brand key on token-set ratio, with the token guard."""
     left = (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotlight.functions import text as T
-from spotlight.plans import attribution, brands, feed, reports, titles
+from spotlight.plans import attribution, brands, enrichment, feed, reports, titles
 from spotlight.plans.fx import flatten_quotes, payloads, rejects
 from spotlight.sources import SCHEMAS, read_table
 from spotlight.sources.conform import column_report, conform_all
@@ -60,6 +60,11 @@ def run_single_field(spark: SparkSession, base_dir: str, out_dir: str, learn_mod
     return paths
 
 
+def run_answer_learning(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """The master with the assistant's confident answers, as a table for the next resolution run."""
+    return {"master": _write(enrichment.brand_master_learn_answers(spark, base_dir), os.path.join(out_dir, "brand_master_answered"))}
+
+
 def run_feed_upsert(spark: SparkSession, base_dir: str, table_path: str, quarantine_path: str) -> dict[str, str]:
     """Merge the landed deliveries into the current feed table by obs_id.
 

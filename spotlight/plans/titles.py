@@ -13,13 +13,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spotlight.functions import text as T
-from spotlight.session import cut_lineage
+from spotlight.functions.similarity import indel_ratio
+from spotlight.session import cut_lineage, ensure_checkpoint_dir
 from spotlight.sources import read_table
 
 DIMENSION_TYPES = ("movie", "tvMovie", "tvSpecial", "short", "tvShort", "tvSeries", "tvMiniSeries")
@@ -31,6 +33,9 @@ PROGRAM_TYPES = {
 SERIES_TYPES = ("tvSeries", "tvMiniSeries")
 SEARCH_SERVICES = ("search_a", "search_b")
 DEFAULT_CASCADE = ("search_a", "search_b")
+STAGE_LOOKUPS = "case_key string, title_id string, stage int"
+# Folded titles less alike than this are taken for different ones.
+AUDIT_RATIO = 80.0
 
 # Search terms added after a listing's own type label, keyed by the upper-cased label.
 TYPE_SYNONYMS = {
@@ -469,6 +474,100 @@ def backfill_resumable(rows: DataFrame, key_col: str, hits: DataFrame, state_dir
     return rows.drop("title_id", "source").join(spark.read.schema(schema).parquet(state), key_col, "left")
 
 
+def search_stage(cases: DataFrame, hits: DataFrame, provider: str, stage: int, state: str) -> None:
+    """Look up the ``cases`` without a saved id at one provider, and save what came of it.
+
+    ``state`` is a table of all lookups so far: case_key, title_id (null if nothing was found) and
+    stage. Rows are only added, so a saved id never changes, and a stage that runs again looks up
+    just the cases that it has not seen.
+    """
+    spark = cases.sparkSession
+    spark.createDataFrame([], STAGE_LOOKUPS).write.mode("append").parquet(state)  # a first run has a table to read, too
+    done = spark.read.schema(STAGE_LOOKUPS).parquet(state).where(F.col("title_id").isNotNull() | (F.col("stage") == stage))
+    found = hits.where(F.col("service") == provider).select("case_key", "title_id")
+    (
+        cases.select("case_key")
+        .join(done.select("case_key"), "case_key", "left_anti")
+        .join(found, "case_key", "left")
+        .select("case_key", "title_id", F.lit(stage).alias("stage"))
+        .write.mode("append").parquet(state)
+    )
+
+
+def stage_results(spark: SparkSession, state: str) -> DataFrame:
+    """Per case: its saved id, the stage that found it, and how many stages looked it up."""
+    return (
+        spark.read.schema(STAGE_LOOKUPS).parquet(state)
+        .groupBy("case_key")
+        .agg(
+            F.max("title_id").alias("title_id"),
+            F.max(F.when(F.col("title_id").isNotNull(), F.col("stage"))).alias("stage"),
+            F.count(F.lit(1)).cast("int").alias("lookups"),
+        )
+    )
+
+
+def title_backfill_resume(
+    spark: SparkSession, base_dir: str, stopped: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+    state: str | None = None,
+) -> DataFrame:
+    """Replay a search for missing title ids that ``stopped`` after its first two stages.
+
+    The first run knew the movies and the calls sent until then. The restart goes on with the
+    saved results, takes in the other items and all later calls, and asks both providers again.
+    """
+    state = state or f"{ensure_checkpoint_dir(spark)}/title-lookups-{uuid4().hex}"
+    missing = title_id_mapping(spark, base_dir).where(F.col("title_id").isNull())
+    case = case_key(F.col("full_title"), F.col("release_year").cast("string")).alias("case_key")
+    cases = cut_lineage(
+        missing.select(case, "content_class").where(F.col("case_key").isNotNull())
+        .groupBy("case_key").agg(F.bool_or(F.col("content_class") == "movie").alias("is_movie"))
+    )
+    calls = search_calls(spark, base_dir)
+    runs = [(cases.where("is_movie"), calls.where(F.col("sent_at") < F.lit(stopped))), (cases, calls)]
+    for run, (known, sent) in enumerate(runs):
+        hits = cut_lineage(hits_by_case(sent))
+        for place, provider in enumerate(DEFAULT_CASCADE, 1):
+            search_stage(known, hits, provider, run * len(DEFAULT_CASCADE) + place, state)
+    return stage_results(spark, state)
+
+
+# ---------------------------------------------------------------- audit
+
+
+def audit(items: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``items`` whose title id looks wrong beside its own row in ``known``, with every reason.
+
+    A missing year or title proves nothing and passes. Remaps are not followed: an id that was
+    merged into another one is itself a problem.
+    """
+    shared = items.groupBy("title_id").agg((F.count(F.lit(1)) > 1).alias("_shared"))
+    details = known.select("title_id", "original_title", "title_type", "year", "remapped_to", F.lit(True).alias("_known"))
+    rows = items.join(shared, "title_id").join(details, "title_id", "left")
+    films = sorted({kind for kinds in PROGRAM_TYPES.values() for group in kinds for kind in group})
+    fits = F.when(F.col("content_class") == "series", F.col("title_type").isin(*SERIES_TYPES)).otherwise(F.col("title_type").isin(*films))
+    alike = indel_ratio(T.accent_folded_key(F.col("full_title")), T.accent_folded_key(F.col("original_title")))
+    checks = {
+        "unknown": F.col("_known").isNull(),
+        "merged": F.col("remapped_to").isNotNull(),
+        "type": ~fits,
+        "year": F.abs(F.col("release_year") - F.col("year")) > 1,
+        "title": alike < AUDIT_RATIO,
+        "shared": F.col("_shared"),
+    }
+    problems = F.concat_ws(", ", *(F.when(failed, name) for name, failed in checks.items()))
+    return rows.withColumn("problems", problems).where(F.col("problems") != "").select(
+        "program_id", "series_id", "content_class", "full_title", "release_year", "title_id",
+        "original_title", "title_type", "year", "problems",
+    )
+
+
+def title_mapping_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Doubtful ids of the finished mapping, for reviewers to correct or suppress."""
+    items = backfill(title_id_mapping(spark, base_dir), title_id_from_hits(spark, base_dir))
+    return audit(cut_lineage(items.where(F.col("title_id").isNotNull())), titles(spark, base_dir))
+
+
 # ---------------------------------------------------------------- refresh and coverage
 
 
