@@ -129,7 +129,7 @@ def test_thresholds_count_brands_and_reviews(spark, small):
         assert r.precision == (pytest.approx(counts[3] / counts[2]) if counts[2] else None)
 
 
-def test_learned_answers_match_exactly_next_time(spark, small):
+def test_learned_answers_match_exactly_next_time(spark, small, tmp_path):
     mapping = {r.brand_key: r for r in brands.brand_match_cascade(spark, small).collect()}
     index = M.master_index(pd.read_parquet(os.path.join(small, "brand_master.parquet")))
     want = {(k, r["alias"], r["clean_brand"], r["advertiser"], "master") for k, r in index["alias"].items()}
@@ -145,6 +145,10 @@ def test_learned_answers_match_exactly_next_time(spark, small):
     learned = enrichment.brand_master_learn_answers(spark, small)
     got = learned.collect()
     assert set(map(tuple, got)) == want and len(got) == len(want)
+    # The next run reads the result as its master.
+    learned.withColumn("row_ord", brands.F.monotonically_increasing_id()).drop("alias_key", "source").write.parquet(
+        str(tmp_path / "brand_master.parquet"))
+    os.symlink(os.path.join(small, "ad_observations.parquet"), tmp_path / "ad_observations.parquet")
     new = {r.alias_key for r in got if r.source == "assistant"}
-    keyed = learned.withColumn("key", brands.T.company_name_key(brands.F.col("alias")))
-    assert keyed.where("key <> alias_key").count() == 0 and not new & set(index["alias"])
+    again = {r.brand_key: r for r in brands.brand_match_cascade(spark, str(tmp_path)).collect()}
+    assert new and {(again[k].match_scope, again[k].match_type, again[k].decision) for k in new} == {("brand", "exact", "accepted")}
