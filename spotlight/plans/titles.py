@@ -306,7 +306,7 @@ def consolidate(cat: DataFrame, programs: DataFrame, series: DataFrame, agreed:
 def title_id_consolidate(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = catalog(spark, base_dir)
     dim = title_dimension(spark, base_dir)
-    programs = match_programs(cat, dim)
+    programs = cut_lineage(match_programs(cat, dim))
     agreed = consensus(residual(cat, programs), read_table(spark, base_dir, "xref_ids"))
     return consolidate(cat, programs, match_series(cat, dim), agreed)
 
