@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from spotlight.operators import fuzzy
@@ -46,3 +47,37 @@ def test_chunked_search_equals_single_chunk(spark):
     p1 = fuzzy.pairs_above(choices, "c", 80.0).collect()
     p2 = fuzzy.pairs_above(choices, "c", 80.0, max_chunk_keys=40).collect()
     assert sorted(map(tuple, p1)) == sorted(map(tuple, p2))
+
+
+@pytest.mark.parametrize("scorer,score", [("ratio", M.ratio), ("token_set", M.token_set)])
+def test_searches_equal_scoring_every_pair(spark, scorer, score):
+    rng = random.Random(5)
+    long = [" ".join(rng.choice(WORDS) + str(n) for n in range(rng.randint(7, 11))) for _ in range(12)]
+    keys = sorted({_random_key(rng) for _ in range(150)} | set(long) | {"", " ", "zzz", "ñandú", long[0] + " ab"})
+    probes = sorted({_random_key(rng) for _ in range(60)} | set(long[:6]) | {"", "qq", "b", "ab0", "ñandu"})
+    ties = {k: rng.randint(0, 10**9) for k in keys}
+    left = spark.createDataFrame([(k,) for k in probes], "k string")
+    right = spark.createDataFrame([*ties.items()], "c string, n long")
+    scores = {p: [(-score(p, k), ties[k], k) for k in keys] for p in probes}
+    for threshold in (None, 80.0):
+        found = fuzzy.best_matches(left, "k", right, "c", scorer, "n", threshold, max_chunk_keys=90).collect()
+        expected = {}
+        for probe in probes:
+            value, _, match = min(scores[probe])
+            expected[probe] = (match, pytest.approx(-value)) if -value > 0 and -value >= (threshold or 0) else (None, 0.0)
+        assert {r.key: (r.match, r.score) for r in found} == expected
+        assert len(found) == len(probes)
+    pairs = {(r.a, r.b): r.score for r in fuzzy.pairs_above(right, "c", 80.0, scorer, max_chunk_keys=90).collect()}
+    assert pairs == {(a, b): pytest.approx(v) for a in keys for b in keys if a < b and (v := score(a, b)) >= 80}
+
+
+def test_search_scores_few_of_all_pairs(monkeypatch):
+    rng = random.Random(7)
+    name = lambda: "".join(rng.choice(["ba", "ri", "mo", "tul", "xen", "ga", "so", "vel"]) for _ in range(4))
+    keys = sorted({f"{name()} {name()}" for _ in range(5000)})
+    scored = []
+    monkeypatch.setitem(fuzzy.SCORERS, "ratio", lambda a, b: scored.append(a) or M.ratio(a, b))
+    probes = [k[:3] + k[4:] for k in keys[::50]]
+    found = list(fuzzy._LetterIndex(keys, keys, "ratio").best(probes, np.zeros(len(probes))))
+    assert len(found) == len(probes)
+    assert len(scored) < len(probes) * len(keys) / 100
