@@ -29,7 +29,7 @@ def greedy_leaders(nodes: DataFrame, key_col: str, order: Column, edges: DataFra
     the walk becomes a leader in every round, so the rounds come to an end.
     """
     n = cut_lineage(nodes.select(F.col(key_col).alias("key"), order.alias("ord")))
-    e = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    e = cut_lineage(edges.select("a", "b").where(F.col("a") != F.col("b")))
     directed = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     live = cut_lineage(
         directed.join(n.select(F.col("key").alias("a"), F.col("ord").alias("oa")), "a")
