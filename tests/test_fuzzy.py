@@ -81,3 +81,16 @@ def test_search_scores_few_of_all_pairs(monkeypatch):
     found = list(fuzzy._LetterIndex(keys, keys, "ratio").best(probes, np.zeros(len(probes))))
     assert len(found) == len(probes)
     assert len(scored) < len(probes) * len(keys) / 100
+
+
+@pytest.mark.parametrize("scorer", ["ratio", "token_set"])
+def test_close_pairs_are_scored_together(monkeypatch, scorer):
+    rng = random.Random(9)
+    keys = sorted({" ".join(w + rng.choice("mnop") for w in rng.sample(WORDS, 3)) for _ in range(800)})
+    probes = [k[:1] + "q" + k[1:] for k in keys[::20]]
+    expected = {p: min((-getattr(M, scorer)(p, k), k) for k in keys) for p in probes}
+    # Scores of one pair at a time would make the search grow with the number of similar names.
+    monkeypatch.setitem(fuzzy.SCORERS, scorer, None)
+    index = fuzzy._LetterIndex(keys, keys, scorer)
+    found = {p: (-score, index.keys[j]) for p, j, score in index.best(probes, np.zeros(len(probes)))}
+    assert found == expected
