@@ -94,3 +94,17 @@ def test_close_pairs_are_scored_together(monkeypatch, scorer):
     index = fuzzy._LetterIndex(keys, keys, scorer)
     found = {p: (-score, index.keys[j]) for p, j, score in index.best(probes, np.zeros(len(probes)))}
     assert found == expected
+
+
+def test_letters_of_a_block_take_a_few_numbers_a_key():
+    rng = random.Random(13)
+    # More letters than have a bit, as in names of several scripts; made up for this test.
+    letters = [chr(0x4E00 + k) for k in range(300)] + list("aeiou") * 60
+    keys = sorted({"".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(900)})
+    index = fuzzy._LetterIndex(keys, keys, "ratio")
+    held = sum(v.nbytes for v in vars(index).values() if isinstance(v, np.ndarray))
+    assert held < 100 * len(keys)
+    probes = [k[1:] + rng.choice(letters) for k in keys[::15]] + ["Ж" + keys[0]]
+    expected = {p: min((-M.ratio(p, k), k) for k in keys) for p in probes}
+    found = {p: (-score, index.keys[j]) for p, j, score in index.best(probes, np.zeros(len(probes)))}
+    assert found == {p: best for p, best in expected.items() if best[0] < 0}
