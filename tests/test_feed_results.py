@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotlight.plans import brands, enrichment, feed
+from spotlight.sources import SCHEMAS
 from tests import brand_model as M
 
 BASES = ["sf0001", "odd"]
@@ -124,3 +125,17 @@ def test_each_state_equals_the_feed_loaded_by_then(spark, odd):
             final = got.get((r.m, last), (0, None))[1]
             assert (n, spend) == (r.n, None if r.s is None else pytest.approx(r.s))
             assert share == (pytest.approx(spend / final) if spend is not None and final else None)
+
+
+def test_classifier_reads_the_feed_before_its_votes(spark, tmp_path):
+    # made-up deliveries for the test: 20 has no label, 10 is held out, 3 is corrected by a later version
+    at = dt.datetime(2025, 1, 2)
+    rows = [(1, at, "Zeb", "Zeb Bank"), (2, at, "Zeb", "Zeb Bank"), (3, at, "Qui", "Wrong"), (3, at + dt.timedelta(1), "Qui", "Qui Tech"),
+            (10, at, "Zeb", "Zeb Bank"), (20, at, "Quii", None)]
+    made = spark.createDataFrame(rows, "obs_id long, loaded_at timestamp, source_brand string, curated_brand string")
+    absent = [c for c in SCHEMAS["ad_observations"].split(", ") if c.split(" ")[0] not in made.columns]
+    typed = {c.split(" ")[0]: F.lit(None).cast(c.split(" ")[1]) for c in absent}
+    made.withColumns(typed | {"observed_at": F.col("loaded_at")}).write.parquet(str(tmp_path / "ad_observations.parquet"))
+    got = feed.curated_brand_classifier(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [(10, "Zeb Bank", True), (20, "Qui Tech", False)]
+    assert not got.inputFiles()
