@@ -141,3 +141,10 @@ def test_distinct_keys_estimate_is_exact_for_small_groups(spark, base):
     exact = feed.groupby(["media", "month"])["k"].nunique().to_dict()
     got = {(r.media, r.month): r.brands_estimate for r in B.brand_distinct_keys_approx(spark, base).collect()}
     assert got == {k: float(v) for k, v in exact.items()}
+
+
+def test_collapse_computes_keys_after_the_aggregation(spark, sf0001):
+    collapsed = B.collapse_partials(B.feed(spark, sf0001))
+    plan = collapsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" in plan
+    assert "translate(" not in plan[plan.rindex("Aggregate") :]
